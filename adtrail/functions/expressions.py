@@ -18,7 +18,9 @@ ORGANIC = "organic"
 SALE_REASON = "Успешная продажа"
 WON_STATUS = 142
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zoneless timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:

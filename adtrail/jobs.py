@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans import attribution, marts
+from adtrail.plans import attribution, marts, reports
 from adtrail.sources.tables import Inputs, load_inputs
 
 
@@ -58,3 +58,74 @@ def first_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return attribution.lead_touch_attribution(inp.sessions, inp.leads)
+
+
+def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_inputs(spark, data_dir).sessions
+
+
+def daily_visits_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_visits_by_channel(_sessions(spark, data_dir))
+
+
+def monthly_paid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_paid_visits(_sessions(spark, data_dir))
+
+
+def monthly_organic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_organic_visits(_sessions(spark, data_dir))
+
+
+def unit_economics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unit_economics_by_source(_mart(load_inputs(spark, data_dir)))
+
+
+def monthly_unit_economics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_unit_economics_by_source(_mart(load_inputs(spark, data_dir)))
+
+
+def total_cost_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.total_cost_and_revenue(_mart(load_inputs(spark, data_dir)))
+
+
+def unit_economics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unit_economics_overall(_mart(load_inputs(spark, data_dir)))
+
+
+def attributed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attributed_funnel(_mart(load_inputs(spark, data_dir)))
+
+
+def daily_spend_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_spend_by_source(_mart(load_inputs(spark, data_dir)))
+
+
+def daily_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_revenue_by_source(_mart(load_inputs(spark, data_dir)))
+
+
+def monthly_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_roi(_mart(load_inputs(spark, data_dir)))
+
+
+def monthly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_purchases(_mart(load_inputs(spark, data_dir)))
+
+
+def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return reports.conversion_rates(inp.sessions, inp.leads)
+
+
+def purchases_after_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return reports.purchases_after_visit(inp.sessions, inp.leads)
+
+
+def registered_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return reports.registered_leads(inp.sessions, inp.leads)
+
+
+def time_to_purchase_p90(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.time_to_purchase_p90(_attr(load_inputs(spark, data_dir)))

@@ -30,10 +30,13 @@ ATTRIBUTION_COLUMNS = ["visitor_id", "visit_date", "utm_source", "utm_medium",
 TAG_ORDER = [Order.asc("source"), Order.asc("medium"), Order.asc("campaign")]
 # Among eligible leads the earliest wins; the remaining columns break ties.
 LEAD_ORDER = [Order.asc(c) for c in LEAD_COLUMNS]
-# Display order of the attribution mart.
-ATTRIBUTION_DISPLAY = [F.desc_nulls_last("amount"), F.asc_nulls_last("visit_date"),
-                       F.asc_nulls_last("utm_source"), F.asc_nulls_last("utm_medium"),
-                       F.asc_nulls_last("utm_campaign"), F.asc_nulls_last("visitor_id")]
+
+
+def attribution_display() -> list:
+    """Display order of the attribution mart: amount descending, then visit and tags."""
+    return [F.desc_nulls_last("amount"), F.asc_nulls_last("visit_date"),
+            F.asc_nulls_last("utm_source"), F.asc_nulls_last("utm_medium"),
+            F.asc_nulls_last("utm_campaign"), F.asc_nulls_last("visitor_id")]
 
 
 def paid_visits(sessions: DataFrame) -> DataFrame:
@@ -90,8 +93,8 @@ def top_paid_clicks(attr: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy().limit()`` plans as a per-partition top-k followed by one small
     merge, so the mart is never sorted as a whole.
     """
-    top = attr.orderBy(*ATTRIBUTION_DISPLAY).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*ATTRIBUTION_DISPLAY)))
+    top = attr.orderBy(*attribution_display()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*attribution_display())))
     return ranked.select(F.col("rank").cast("int"), *ATTRIBUTION_COLUMNS)
 
 

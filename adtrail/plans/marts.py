@@ -26,10 +26,13 @@ FUNNEL_COLUMNS = ["visit_date", *UTM, "visitors_count", "leads_count",
                   "purchases_count", "revenue"]
 COST_COLUMNS = ["visit_date", "visitors_count", *UTM, "leads_count",
                 "purchases_count", "revenue", "total_cost"]
-# Display order of the campaign cost mart.
-COST_DISPLAY = [F.desc_nulls_last("revenue"), F.asc_nulls_last("visit_date"),
-                F.desc_nulls_last("visitors_count"), F.asc_nulls_last("utm_source"),
-                F.asc_nulls_last("utm_medium"), F.asc_nulls_last("utm_campaign")]
+
+
+def cost_display() -> list:
+    """Display order of the campaign cost mart: revenue descending, then day and tags."""
+    return [F.desc_nulls_last("revenue"), F.asc_nulls_last("visit_date"),
+            F.desc_nulls_last("visitors_count"), F.asc_nulls_last("utm_source"),
+            F.asc_nulls_last("utm_medium"), F.asc_nulls_last("utm_campaign")]
 
 
 def campaign_funnel(attr: DataFrame) -> DataFrame:
@@ -88,8 +91,8 @@ def campaign_costs(attr: DataFrame, spend_tables: list[tuple[str, DataFrame]]) -
 
 def top_campaigns_by_revenue(mart: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` leading mart rows in display order, ranked 1..k."""
-    top = mart.orderBy(*COST_DISPLAY).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*COST_DISPLAY))).select(
+    top = mart.orderBy(*cost_display()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*cost_display()))).select(
         F.col("rank").cast("int"), *COST_COLUMNS)
 
 
