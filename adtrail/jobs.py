@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans import attribution, marts, reports
+from adtrail.plans import analysis, approximate, attribution, marts, quality, reports, traffic
 from adtrail.sources.tables import Inputs, load_inputs
 
 
@@ -129,3 +129,121 @@ def registered_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_purchase_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.time_to_purchase_p90(_attr(load_inputs(spark, data_dir)))
+
+
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.campaign_performance(_mart(load_inputs(spark, data_dir)))
+
+
+def monthly_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.monthly_campaign_summary(_mart(load_inputs(spark, data_dir)))
+
+
+def source_spend_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.source_spend_share_by_month(_mart(load_inputs(spark, data_dir)))
+
+
+def cumulative_spend_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.cumulative_spend_and_revenue(_mart(load_inputs(spark, data_dir)))
+
+
+def time_to_lead_percentiles_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.time_to_lead_percentiles_by_source(_attr(load_inputs(spark, data_dir)))
+
+
+def time_to_purchase_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.time_to_purchase_by_campaign(_attr(load_inputs(spark, data_dir)))
+
+
+def lead_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.lead_status_breakdown(load_inputs(spark, data_dir).leads)
+
+
+def purchase_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.purchase_amount_percentiles(load_inputs(spark, data_dir).leads)
+
+
+def click_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.click_cohort_revenue(_attr(load_inputs(spark, data_dir)))
+
+
+def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return analysis.attribution_coverage(_attr(inp), inp.leads)
+
+
+def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.daily_unique_visitors(_sessions(spark, data_dir))
+
+
+def visits_by_source_medium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.visits_by_source_medium(_sessions(spark, data_dir))
+
+
+def new_vs_returning_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.new_vs_returning_visits(_sessions(spark, data_dir))
+
+
+def visits_per_visitor_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.visits_per_visitor_distribution(_sessions(spark, data_dir))
+
+
+def top_visitors_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.top_visitors_by_visits(_sessions(spark, data_dir))
+
+
+def orphan_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return quality.orphan_leads(inp.sessions, inp.leads)
+
+
+def lead_attribution_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return quality.lead_attribution_status(inp.sessions, inp.leads, _attr(inp))
+
+
+def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return quality.unattributed_spend(marts.daily_ad_spend(inp.spend_tables()), _mart(inp))
+
+
+def platform_spend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return quality.platform_spend_conflicts(marts.daily_ad_spend(inp.spend_tables()), _mart(inp))
+
+
+def spend_without_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.spend_without_revenue(_mart(load_inputs(spark, data_dir)))
+
+
+def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return quality.tag_variants([
+        ("sessions", inp.sessions, ["source", "medium", "campaign"]),
+        ("vk_ads", inp.vk_ads, ["utm_source", "utm_medium", "utm_campaign"]),
+        ("ya_ads", inp.ya_ads, ["utm_source", "utm_medium", "utm_campaign"])])
+
+
+def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return quality.input_quality_report(inp.sessions, inp.leads, inp.spend_tables())
+
+
+def approx_monthly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_monthly_unique_visitors(_sessions(spark, data_dir))
+
+
+def approx_daily_unique_visitors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_unique_visitors_by_source(_sessions(spark, data_dir))
+
+
+def approx_time_to_purchase_p90(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_time_to_purchase_p90(_attr(load_inputs(spark, data_dir)))
+
+
+def approx_purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_purchase_amount_quantiles(_attr(load_inputs(spark, data_dir)))
+
+
+def approx_top_campaigns_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_campaigns_by_visits(_sessions(spark, data_dir))
