@@ -8,10 +8,15 @@ DataFrame; nothing is collected to the Spark driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans import analysis, approximate, attribution, marts, quality, reports, traffic
-from adtrail.sources.tables import Inputs, load_inputs
+from adtrail.plans import (
+    analysis, approximate, attribution, dashboard, marts, quality, reports, traffic)
+from adtrail.session import shared_dir
+from adtrail.sources import export, ingest
+from adtrail.sources.tables import Inputs, load_inputs, table_path
 
 
 def _attr(inp: Inputs) -> DataFrame:
@@ -247,3 +252,40 @@ def approx_purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_campaigns_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_top_campaigns_by_visits(_sessions(spark, data_dir))
+
+
+def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder for a data folder's written tables, below the shared folder."""
+    label = os.path.basename(os.path.normpath(data_dir))
+    return shared_dir(spark, "adtrail", label, *parts)
+
+
+def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_sessions(spark, table_path(data_dir, "sessions"),
+                                  _out(spark, data_dir, "ingested", "sessions"))
+
+
+def ingest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_leads(spark, table_path(data_dir, "leads"),
+                               _out(spark, data_dir, "ingested", "leads"))
+
+
+def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_ad_spend(
+        spark, [("vk_ads", table_path(data_dir, "vk_ads")), ("ya_ads", table_path(data_dir, "ya_ads"))],
+        _out(spark, data_dir, "ingested", "ad_spend"))
+
+
+def export_attribution_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.export_attribution_csv(spark, _attr(load_inputs(spark, data_dir)),
+                                         _out(spark, data_dir, "exports", "attribution_csv"))
+
+
+def export_campaign_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.export_campaign_csv(spark, _mart(load_inputs(spark, data_dir)),
+                                      _out(spark, data_dir, "exports", "campaign_csv"))
+
+
+def refresh_marketing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.refresh_marketing_dashboard(spark, data_dir,
+                                                 _out(spark, data_dir, "dashboard"))

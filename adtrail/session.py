@@ -41,20 +41,15 @@ def build_session(master: str | None = None, app_name: str = "adtrail",
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Return a path below the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir`` (or an already set
-    SparkContext checkpoint folder).  It is an error to call this when the
-    session names none, because state must live where every executor and a
-    restarted driver can reach it.
+    The folder is the session's ``spark.checkpoint.dir`` setting itself, not
+    the per-application subfolder Spark creates inside it, so state written by
+    one run is found again by the next.  When the session names none, the
+    session's warehouse folder -- the shared location where its tables live --
+    hosts a ``_checkpoints`` folder instead.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the cluster before running stateful jobs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     root = root.rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:"):]
