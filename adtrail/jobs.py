@@ -17,6 +17,7 @@ from adtrail.plans import (
 from adtrail.session import shared_dir
 from adtrail.sources import export, ingest
 from adtrail.sources.tables import Inputs, load_inputs, table_path
+from adtrail.streaming import streams
 
 
 def _attr(inp: Inputs) -> DataFrame:
@@ -289,3 +290,49 @@ def export_campaign_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_marketing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_marketing_dashboard(spark, data_dir,
                                                  _out(spark, data_dir, "dashboard"))
+
+
+# Streaming jobs keep their checkpoint and state in a stable folder per data
+# folder, so running a job again resumes it instead of starting over.
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return _out(spark, data_dir, "streams", STREAM_STATE_VERSION, name)
+
+
+def stream_daily_visits_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_daily_visits_by_channel(
+        spark, table_path(data_dir, "sessions"),
+        _stream_dir(spark, data_dir, "daily_visits_by_channel"))
+
+
+def stream_monthly_paid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_monthly_paid_visits(
+        spark, table_path(data_dir, "sessions"),
+        _stream_dir(spark, data_dir, "monthly_paid_visits"))
+
+
+def stream_daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_daily_ad_spend(
+        spark, [("vk_ads", table_path(data_dir, "vk_ads")), ("ya_ads", table_path(data_dir, "ya_ads"))],
+        _stream_dir(spark, data_dir, "daily_ad_spend"))
+
+
+def stream_last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_last_paid_click(
+        spark, table_path(data_dir, "sessions"), table_path(data_dir, "leads"),
+        _stream_dir(spark, data_dir, "last_paid_click"))
+
+
+def stream_campaign_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_campaign_costs(
+        spark, {name: table_path(data_dir, name)
+                for name in ["sessions", "leads", "vk_ads", "ya_ads"]},
+        _stream_dir(spark, data_dir, "campaign_costs"))
+
+
+def stream_purchases_after_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_purchases_after_visit(
+        spark, table_path(data_dir, "sessions"), table_path(data_dir, "leads"),
+        _stream_dir(spark, data_dir, "purchases_after_visit"))

@@ -23,24 +23,33 @@ from pyspark.sql import functions as F
 
 
 def count_pairs_at_or_after(earlier: DataFrame, later: DataFrame, key: str,
-                            earlier_time: str, later_time: str) -> DataFrame:
-    """One row ``pairs``: pairs with equal non-NULL key and earlier_time <= later_time."""
+                            earlier_time: str, later_time: str,
+                            earlier_weight: str | None = None,
+                            later_weight: str | None = None) -> DataFrame:
+    """One row ``pairs``: pairs with equal non-NULL key and earlier_time <= later_time.
+
+    A row with a weight column counts as that many identical rows, so inputs
+    already reduced to (key, time, count) can be passed as they are.
+    """
+    def weight(c):
+        return F.col(c).cast("long") if c else F.lit(1).cast("long")
+
     e = earlier.where(F.col(key).isNotNull() & F.col(earlier_time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(earlier_time).alias("_t"))
+        F.col(key).alias("_k"), F.col(earlier_time).alias("_t"), weight(earlier_weight).alias("_w"))
     lt = later.where(F.col(key).isNotNull() & F.col(later_time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(later_time).alias("_t"))
+        F.col(key).alias("_k"), F.col(later_time).alias("_t"), weight(later_weight).alias("_w"))
 
     e_days = e.groupBy("_k", F.col("_t").cast("date").alias("_d")).agg(
-        F.count(F.lit(1)).alias("_ec"))
+        F.sum("_w").alias("_ec"))
     l_days = lt.groupBy("_k", F.col("_t").cast("date").alias("_ld")).agg(
-        F.count(F.lit(1)).alias("_lc"))
+        F.sum("_w").alias("_lc"))
     across_days = l_days.join(
         e_days, (l_days["_k"] == e_days["_k"]) & (e_days["_d"] < l_days["_ld"])).select(
         (F.col("_lc") * F.col("_ec")).alias("_pairs"))
 
-    e_at = e.groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_ec")).select(
+    e_at = e.groupBy("_k", "_t").agg(F.sum("_w").alias("_ec")).select(
         "_k", "_t", "_ec", F.lit(0).cast("long").alias("_lc"), F.lit(0).alias("_kind"))
-    l_at = lt.groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_lc")).select(
+    l_at = lt.groupBy("_k", "_t").agg(F.sum("_w").alias("_lc")).select(
         "_k", "_t", F.lit(0).cast("long").alias("_ec"), "_lc", F.lit(1).alias("_kind"))
     timeline = e_at.unionByName(l_at).withColumn("_d", F.col("_t").cast("date"))
     w = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind")
