@@ -336,3 +336,8 @@ def stream_purchases_after_visit(spark: SparkSession, data_dir: str) -> DataFram
     return streams.stream_purchases_after_visit(
         spark, table_path(data_dir, "sessions"), table_path(data_dir, "leads"),
         _stream_dir(spark, data_dir, "purchases_after_visit"))
+
+
+def linear_paid_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return attribution.linear_paid_attribution(inp.sessions, inp.leads)

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from adtrail.functions.expressions import is_paid, is_purchase
 from adtrail.operators.asof import asof_latest
 from adtrail.operators.ranking import Order, pick_first
-from adtrail.plans.sql_common import ATTR_CTE, PAID, PURCHASE_FLAG, attribution_cte
+from adtrail.operators.joins import join_null_safe
+from adtrail.operators.range_sums import range_sums
+from adtrail.plans.sql_common import ATTR_CTE, PAID, PURCHASE, PURCHASE_FLAG, attribution_cte
 
 LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
 ATTRIBUTION_COLUMNS = ["visitor_id", "visit_date", "utm_source", "utm_medium",
@@ -122,6 +124,60 @@ def lead_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         F.col("campaign").alias("utm_campaign"))
 
 
+def linear_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Split each purchase equally over the buyer's paid visits up to the lead.
+
+    A purchase's touches are the visitor's paid visit rows (repeats count
+    separately) at or before the lead's creation; each of its k touches gets
+    amount / k.  Credit and the number of purchases giving credit are totalled
+    per click day and UTM triple.
+
+    No (visit, purchase) pair is formed: k is a range count per purchase, a
+    visit's credit is the range sum of ``amount / k`` over the visitor's later
+    purchases, and a group's purchase count is the number of the visitor's
+    purchases at or after their first touch in the group.
+    """
+    buys = leads.distinct().where(is_purchase() & F.col("amount").isNotNull()
+                                  & F.col("visitor_id").isNotNull()
+                                  & F.col("created_at").isNotNull()).select(
+        "visitor_id", "lead_id", "created_at", "amount")
+    touches = paid_visits(sessions).where(F.col("visitor_id").isNotNull()
+                                          & F.col("visit_date").isNotNull()) \
+        .groupBy("visitor_id", "visit_date", "source", "medium", "campaign").agg(
+        F.count(F.lit(1)).alias("_c"))
+    per_buy = range_sums(buys, touches, "visitor_id", "created_at", "visit_date", "_c",
+                         after=False, out="_touches").where(F.col("_touches") > 0).withColumn(
+        "_share", F.col("amount") / F.col("_touches"))
+    credit = range_sums(touches, per_buy, "visitor_id", "visit_date", "created_at", "_share",
+                        after=True, out="_credit")
+    group = [F.col("visit_date").cast("date").alias("visit_date"),
+             F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
+             F.col("campaign").alias("utm_campaign")]
+    revenue = credit.groupBy(*group).agg(
+        F.sum(F.col("_c") * F.col("_credit")).alias("credited_revenue"))
+    first_touch = touches.groupBy("visitor_id", *group).agg(F.min("visit_date").alias("_first"))
+    givers = range_sums(first_touch, per_buy, "visitor_id", "_first", "created_at", None,
+                        after=True, out="_n")
+    count = givers.groupBy(*[c for c in ["visit_date", "utm_source", "utm_medium",
+                                         "utm_campaign"]]).agg(
+        F.sum("_n").cast("long").alias("purchases"))
+    keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
+    return join_null_safe(revenue, count, keys).where(F.col("purchases") > 0).select(
+        *keys, "credited_revenue", "purchases")
+
+
+LINEAR_PAID_ATTRIBUTION_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS pid FROM (SELECT DISTINCT * FROM leads)
+           WHERE {PURCHASE} AND amount IS NOT NULL AND visitor_id IS NOT NULL),
+pairs AS (SELECT p.pid, p.lead_id, p.amount, s.visit_date, s.source, s.medium, s.campaign
+          FROM p JOIN sessions AS s ON s.visitor_id = p.visitor_id AND s.visit_date <= p.created_at
+          WHERE s.medium IS NOT NULL AND s.medium <> 'organic'),
+k AS (SELECT *, count(*) OVER (PARTITION BY pid) AS k FROM pairs)
+SELECT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, medium AS utm_medium,
+       campaign AS utm_campaign, sum(amount / k) AS credited_revenue,
+       count(DISTINCT lead_id) AS purchases
+FROM k GROUP BY 1, 2, 3, 4"""
+
 LAST_PAID_CLICK_SQL = "WITH " + ATTR_CTE + "\nSELECT * FROM attr"
 
 FIRST_PAID_CLICK_SQL = ("WITH " + attribution_cte("fpc", "visit_date ASC NULLS LAST")
