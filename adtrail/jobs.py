@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.plans import (
-    analysis, approximate, attribution, dashboard, marts, quality, reports, traffic)
+    analysis, approximate, attribution, dashboard, marts, propensity, quality, reports, traffic)
 from adtrail.session import shared_dir
 from adtrail.sources import export, ingest
 from adtrail.sources.tables import Inputs, load_inputs, table_path
@@ -341,3 +341,8 @@ def stream_purchases_after_visit(spark: SparkSession, data_dir: str) -> DataFram
 def linear_paid_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return attribution.linear_paid_attribution(inp.sessions, inp.leads)
+
+
+def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return propensity.lead_purchase_propensity(inp.sessions, inp.leads)
