@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.plans import (
-    analysis, approximate, attribution, dashboard, marts, propensity, quality, reports, traffic)
+    analysis, approximate, attribution, dashboard, markov, marts, propensity, quality, reports,
+    traffic)
 from adtrail.session import shared_dir
 from adtrail.sources import export, ingest
 from adtrail.sources.tables import Inputs, load_inputs, table_path
@@ -346,3 +347,8 @@ def linear_paid_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return propensity.lead_purchase_propensity(inp.sessions, inp.leads)
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return markov.markov_channel_attribution(spark, inp.sessions, inp.leads)
