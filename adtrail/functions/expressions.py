@@ -18,9 +18,6 @@ ORGANIC = "organic"
 SALE_REASON = "Успешная продажа"
 WON_STATUS = 142
 
-def epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as a zoneless timestamp."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -82,9 +79,21 @@ def month_number_label(ts: str | Column) -> Column:
     return F.date_format(col(ts).cast("date"), "MM-yyyy")
 
 
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp, free of any time zone.
+
+    Built from the calendar fields, so the session time zone (and its daylight
+    saving shifts) cannot change durations or orderings.
+    """
+    c = col(ts)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60)
+    return whole * F.lit(1000000) + (F.extract(F.lit("SECOND"), c) * F.lit(1000000)).cast("long")
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Exact microseconds from ``start`` to ``end`` (zoneless timestamps)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    return ntz_micros(end) - ntz_micros(start)
 
 
 def micros_to_interval(micros: str | Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtrail.functions.expressions import epoch_ntz
+from adtrail.functions.expressions import ntz_micros
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Order:
 
 def _negated(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", c, epoch_ntz())
+        return -ntz_micros(c)
     if isinstance(data_type, T.TimestampType):
         return -F.unix_micros(c)
     if isinstance(data_type, T.DateType):

@@ -50,17 +50,29 @@ def paid_visits(sessions: DataFrame) -> DataFrame:
 def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
     """Attach to each visitor's credited visit the first lead at or after it.
 
-    ``visits`` has one row per visitor.  Leads match on equal non-NULL
-    ``visitor_id`` and ``created_at >= visit_date``; the earliest wins.
+    ``visits`` has one row per visitor (NULL included).  Leads match on equal
+    non-NULL ``visitor_id`` and ``created_at >= visit_date``; the earliest wins.
+
+    Each visit enters once with empty lead columns and once per eligible lead
+    (an inner join, whose skewed partitions adaptive execution can split on
+    either side); one partial aggregate then keeps, per visitor, the first
+    lead with empty columns sorting last.  Both branches read the same
+    aggregated visits, so their shuffle is computed once and reused.
     """
-    v = visits.select("visitor_id", "visit_date")
-    lead = leads.select("visitor_id", *LEAD_COLUMNS)
-    eligible = v.join(
-        lead, (v["visitor_id"] == lead["visitor_id"]) & (lead["created_at"] >= v["visit_date"])
-    ).select(v["visitor_id"], *[lead[c] for c in LEAD_COLUMNS])
-    first = pick_first(eligible, ["visitor_id"], LEAD_ORDER, LEAD_COLUMNS)
-    credited = visits.join(first, "visitor_id", "left")
-    return credited.select(
+    known = visits.where(F.col("visitor_id").isNotNull())
+    lead = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id", *LEAD_COLUMNS)
+    matched = known.join(
+        lead, (known["visitor_id"] == lead["visitor_id"])
+        & (lead["created_at"] >= known["visit_date"])
+    ).select(known["*"], *[lead[c] for c in LEAD_COLUMNS])
+    unmatched = known.select("*", *[F.lit(None).cast(leads.schema[c].dataType).alias(c)
+                                    for c in LEAD_COLUMNS])
+    visit_columns = [c for c in visits.columns if c != "visitor_id"]
+    credited = pick_first(matched.unionByName(unmatched), ["visitor_id"], LEAD_ORDER,
+                          [*LEAD_COLUMNS, *visit_columns])
+    no_id = visits.where(F.col("visitor_id").isNull()).select(
+        "*", *[F.lit(None).cast(leads.schema[c].dataType).alias(c) for c in LEAD_COLUMNS])
+    return credited.unionByName(no_id).select(
         "visitor_id", "visit_date",
         F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"), *LEAD_COLUMNS)

@@ -117,3 +117,26 @@ def test_first_platform_zero_spend_still_wins(spark):
     mart = marts.campaign_costs(attr, inp.spend_tables())
     row = mart.where("utm_source = 'yandex'").first()
     assert row.total_cost == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    # Visits and leads around a daylight-saving change, made up for the test.
+    rows = [("x", "2024-03-10 01:30:00", "vk", "cpc", "alpha"),
+            ("x", "2024-03-10 03:10:00", "yandex", "cpc", "beta"),
+            ("y", "2024-11-03 01:20:00", "vk", "cpc", "alpha")]
+    leads = [("x", "L9", "2024-03-10 03:40:00", 10, fixture_data.SALE, 142),
+             ("y", "L10", "2024-11-03 01:50:00", 20, fixture_data.SALE, 142)]
+    inp = fixture_data.inputs(spark, sessions=rows, leads=leads, vk=[], ya=[])
+
+    def run():
+        attr = attribution.last_paid_click(inp.sessions, inp.leads)
+        return (sorted(tuple(r) for r in attr.collect()),
+                reports.time_to_purchase_p90(attr).first()[0])
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc[1] == timedelta(minutes=30)
