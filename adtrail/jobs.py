@@ -352,3 +352,12 @@ def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return markov.markov_channel_attribution(spark, inp.sessions, inp.leads)
+
+
+def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return attribution.position_based_attribution(inp.sessions, inp.leads)
+
+
+def weekly_campaign_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.weekly_campaign_costs(_mart(load_inputs(spark, data_dir)))

@@ -25,16 +25,17 @@ from adtrail.operators.ranking import Order, pick_first
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_id: str,
                 left_time: str, right_time: str, tie_order: list[Order],
-                payload: list[str]) -> DataFrame:
+                payload: list[str], tie_last: bool = False) -> DataFrame:
     """Return ``left_id``, ``matched_time`` and ``payload`` of the latest earlier right row.
 
     Right rows match on equal non-NULL ``key`` with ``right_time <= left_time``;
-    among right rows at the latest instant, ``tie_order`` picks one.  Left
+    among right rows at the latest instant, ``tie_order`` picks the first (or,
+    with ``tie_last``, the last).  Left
     rows without a match get NULL payload.  ``left_id`` must be unique in left.
     """
     r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(key).alias("_k"), F.col(right_time).alias("_t"), *payload)
-    instants = pick_first(r, ["_k", "_t"], tie_order, payload)
+    instants = pick_first(r, ["_k", "_t"], tie_order, payload, last=tie_last)
     instants = instants.select(
         "_k", "_t", F.col("_t").cast("date").alias("_d"),
         F.struct(F.col("_t").alias("_rt"), *payload).alias("_hit"))

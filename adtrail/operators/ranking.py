@@ -68,14 +68,15 @@ def order_struct(df: DataFrame, order: list[Order], payload: list[str]) -> Colum
 
 
 def pick_first(df: DataFrame, keys: list[str], order: list[Order],
-               payload: list[str] | None = None) -> DataFrame:
+               payload: list[str] | None = None, last: bool = False) -> DataFrame:
     """Keep, per distinct ``keys`` (NULL is a key value), the first row by ``order``.
 
     Returns ``keys`` followed by ``payload`` (default: every other column).
     Rows equal in all order columns are broken by the payload columns, so the
-    result is deterministic.
+    result is deterministic.  ``last`` keeps the last row by ``order`` instead.
     """
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
-    best = df.groupBy(*keys).agg(F.min(order_struct(df, order, payload)).alias("_best"))
+    pick = F.max if last else F.min
+    best = df.groupBy(*keys).agg(pick(order_struct(df, order, payload)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best._p_{p}").alias(p) for p in payload])

@@ -39,6 +39,17 @@ def campaign_performance(mart: DataFrame) -> DataFrame:
         _row_roi().alias("roi"))
 
 
+def weekly_campaign_costs(mart: DataFrame) -> DataFrame:
+    """The cost mart rolled up to ISO weeks (Monday start) per triple, for week-over-week views."""
+    week = F.date_trunc("week", F.col("visit_date").cast("timestamp_ntz")).cast("date")
+    return mart.groupBy(week.alias("week_start"), *UTM).agg(
+        F.sum("visitors_count").alias("visitors_count"),
+        F.sum("leads_count").alias("leads_count"),
+        F.sum("purchases_count").alias("purchases_count"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("total_cost").alias("total_cost"))
+
+
 def monthly_campaign_summary(mart: DataFrame) -> DataFrame:
     """The cost mart rolled up from click days to click months per triple."""
     return mart.groupBy(month_start("visit_date").alias("visit_month"), *UTM).agg(
@@ -177,6 +188,13 @@ SELECT date_trunc('month', visit_date) :: DATE AS visit_month, utm_source, utm_m
        CAST(sum(purchases_count) AS BIGINT) AS purchases_count,
        CAST(sum(revenue) AS BIGINT) AS revenue, CAST(sum(total_cost) AS BIGINT) AS total_cost
 FROM mart GROUP BY 1, 2, 3, 4""")
+WEEKLY_CAMPAIGN_COSTS_SQL = _mart_sql("""
+SELECT date_trunc('week', visit_date) :: DATE AS week_start, utm_source, utm_medium,
+       utm_campaign, CAST(sum(visitors_count) AS BIGINT) AS visitors_count,
+       CAST(sum(leads_count) AS BIGINT) AS leads_count,
+       CAST(sum(purchases_count) AS BIGINT) AS purchases_count,
+       CAST(sum(revenue) AS BIGINT) AS revenue, CAST(sum(total_cost) AS BIGINT) AS total_cost
+FROM mart GROUP BY 1, 2, 3, 4""")
 SOURCE_SPEND_SHARE_BY_MONTH_SQL = _mart_sql("""
 SELECT visit_month, utm_source, total_cost,
        CASE WHEN sum(total_cost) OVER (PARTITION BY visit_month) = 0 THEN NULL

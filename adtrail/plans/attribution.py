@@ -178,6 +178,93 @@ def linear_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         *keys, "credited_revenue", "purchases")
 
 
+def position_based_attribution(sessions: DataFrame, leads: DataFrame,
+                               first_share: float = 0.4, last_share: float = 0.4) -> DataFrame:
+    """U-shaped attribution: 40% to the first and last paid touch, 20% over the rest.
+
+    Touches are as in ``linear_paid_attribution`` and are ordered by visit
+    time, then source, medium, campaign (NULLs last).  With one touch it gets
+    the whole amount; with two, each gets half; with k >= 3 the first and last
+    get ``first_share`` and ``last_share`` and the k - 2 middle touches split
+    the rest equally.  Credit and the purchases giving credit are totalled per
+    click day and UTM triple.
+
+    Every touch first receives the middle share by a range sum; the first and
+    last touches then receive their difference to the end shares, found with
+    a per-visitor first-touch aggregate and an as-of lookup of the last touch.
+    """
+    buys = leads.distinct().where(is_purchase() & F.col("amount").isNotNull()
+                                  & F.col("visitor_id").isNotNull()
+                                  & F.col("created_at").isNotNull()).select(
+        "visitor_id", "lead_id", "created_at", "amount")
+    paid = paid_visits(sessions).where(F.col("visitor_id").isNotNull()
+                                       & F.col("visit_date").isNotNull())
+    touches = paid.groupBy("visitor_id", "visit_date", "source", "medium", "campaign").agg(
+        F.count(F.lit(1)).alias("_c"))
+    k = F.col("_touches")
+    amount = F.col("amount").cast("double")
+    middle = F.when(k >= 3, amount * (1.0 - first_share - last_share) / (k - 2))
+    per_buy = range_sums(buys, touches, "visitor_id", "created_at", "visit_date", "_c",
+                         after=False, out="_touches").where(k > 0).withColumn(
+        "_middle", F.coalesce(middle, F.lit(0.0))).withColumn(
+        "_first_extra", F.when(k == 1, amount).when(k == 2, amount / 2)
+        .otherwise(amount * first_share - F.col("_middle"))).withColumn(
+        "_last_extra", F.when(k == 1, F.lit(0.0)).when(k == 2, amount / 2)
+        .otherwise(amount * last_share - F.col("_middle")))
+
+    keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
+
+    def as_group(date_col, s, m, c):
+        return [F.col(date_col).cast("date").alias("visit_date"), F.col(s).alias("utm_source"),
+                F.col(m).alias("utm_medium"), F.col(c).alias("utm_campaign")]
+
+    spread = range_sums(touches, per_buy, "visitor_id", "visit_date", "created_at", "_middle",
+                        after=True, out="_credit").select(
+        *as_group("visit_date", "source", "medium", "campaign"),
+        (F.col("_c") * F.col("_credit")).alias("_credit"))
+    order = [Order.asc("visit_date"), *TAG_ORDER]
+    first = pick_first(paid, ["visitor_id"], order, ["visit_date", "source", "medium", "campaign"])
+    first_credit = per_buy.join(first, "visitor_id").select(
+        *as_group("visit_date", "source", "medium", "campaign"),
+        F.col("_first_extra").alias("_credit"))
+    last = asof_latest(per_buy, paid, key="visitor_id", left_id="lead_id",
+                       left_time="created_at", right_time="visit_date", tie_order=TAG_ORDER,
+                       payload=["source", "medium", "campaign"], tie_last=True)
+    last_credit = per_buy.select("lead_id", "_last_extra").join(last, "lead_id").select(
+        *as_group("matched_time", "source", "medium", "campaign"),
+        F.col("_last_extra").alias("_credit"))
+    revenue = spread.unionByName(first_credit).unionByName(last_credit).groupBy(*keys).agg(
+        F.sum("_credit").alias("credited_revenue"))
+
+    first_touch = touches.groupBy("visitor_id", *as_group(
+        "visit_date", "source", "medium", "campaign")).agg(F.min("visit_date").alias("_first"))
+    givers = range_sums(first_touch, per_buy, "visitor_id", "_first", "created_at", None,
+                        after=True, out="_n").groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("purchases"))
+    return join_null_safe(revenue, givers, keys).where(F.col("purchases") > 0).select(
+        *keys, "credited_revenue", "purchases")
+
+
+POSITION_BASED_ATTRIBUTION_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS pid FROM (SELECT DISTINCT * FROM leads)
+           WHERE {PURCHASE} AND amount IS NOT NULL AND visitor_id IS NOT NULL),
+pairs AS (SELECT p.pid, p.lead_id, p.amount, s.visit_date, s.source, s.medium, s.campaign
+          FROM p JOIN sessions AS s ON s.visitor_id = p.visitor_id AND s.visit_date <= p.created_at
+          WHERE s.medium IS NOT NULL AND s.medium <> 'organic'),
+k AS (SELECT *, count(*) OVER (PARTITION BY pid) AS k,
+             row_number() OVER (PARTITION BY pid ORDER BY visit_date, source ASC NULLS LAST,
+                                medium ASC NULLS LAST, campaign ASC NULLS LAST) AS pos
+      FROM pairs),
+w AS (SELECT *, CASE WHEN k = 1 THEN amount
+                     WHEN k = 2 THEN amount / 2
+                     WHEN pos = 1 OR pos = k THEN amount * 0.4
+                     ELSE amount * 0.2 / (k - 2) END AS credit FROM k)
+SELECT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, medium AS utm_medium,
+       campaign AS utm_campaign, sum(credit) AS credited_revenue,
+       count(DISTINCT lead_id) AS purchases
+FROM w GROUP BY 1, 2, 3, 4"""
+
+
 LINEAR_PAID_ATTRIBUTION_SQL = f"""
 WITH p AS (SELECT *, row_number() OVER () AS pid FROM (SELECT DISTINCT * FROM leads)
            WHERE {PURCHASE} AND amount IS NOT NULL AND visitor_id IS NOT NULL),
