@@ -344,6 +344,11 @@ def linear_paid_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.linear_paid_attribution(inp.sessions, inp.leads)
 
 
+def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return attribution.time_decay_attribution(inp.sessions, inp.leads)
+
+
 def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     return propensity.lead_purchase_propensity(inp.sessions, inp.leads)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.expressions import is_paid, is_purchase
+from adtrail.functions.expressions import is_paid, is_purchase, ntz_micros
 from adtrail.operators.asof import asof_latest
 from adtrail.operators.ranking import Order, pick_first
 from adtrail.operators.joins import join_null_safe
@@ -136,48 +136,107 @@ def lead_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         F.col("campaign").alias("utm_campaign"))
 
 
-def linear_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Split each purchase equally over the buyer's paid visits up to the lead.
-
-    A purchase's touches are the visitor's paid visit rows (repeats count
-    separately) at or before the lead's creation; each of its k touches gets
-    amount / k.  Credit and the number of purchases giving credit are totalled
-    per click day and UTM triple.
-
-    No (visit, purchase) pair is formed: k is a range count per purchase, a
-    visit's credit is the range sum of ``amount / k`` over the visitor's later
-    purchases, and a group's purchase count is the number of the visitor's
-    purchases at or after their first touch in the group.
-    """
-    buys = leads.distinct().where(is_purchase() & F.col("amount").isNotNull()
+def _purchases(leads: DataFrame) -> DataFrame:
+    """Distinct purchase leads with an amount, a visitor and a creation time."""
+    return leads.distinct().where(is_purchase() & F.col("amount").isNotNull()
                                   & F.col("visitor_id").isNotNull()
                                   & F.col("created_at").isNotNull()).select(
         "visitor_id", "lead_id", "created_at", "amount")
-    touches = paid_visits(sessions).where(F.col("visitor_id").isNotNull()
-                                          & F.col("visit_date").isNotNull()) \
+
+
+def _paid_touches(sessions: DataFrame) -> DataFrame:
+    """Paid visits with a visitor and a time, one row per distinct touch with its count ``_c``."""
+    return paid_visits(sessions).where(F.col("visitor_id").isNotNull()
+                                       & F.col("visit_date").isNotNull()) \
         .groupBy("visitor_id", "visit_date", "source", "medium", "campaign").agg(
         F.count(F.lit(1)).alias("_c"))
-    per_buy = range_sums(buys, touches, "visitor_id", "created_at", "visit_date", "_c",
-                         after=False, out="_touches").where(F.col("_touches") > 0).withColumn(
-        "_share", F.col("amount") / F.col("_touches"))
+
+
+def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame) -> DataFrame:
+    """Split each purchase over its touches in proportion to the touches' weight ``_tw``.
+
+    A purchase's touches are the visitor's touches at or before the lead's
+    creation.  A touch weighing ``_tw`` (its row count times a factor that
+    depends on the touch alone) receives ``amount * _tw / S``, where S is the
+    purchase's total touch weight.  Both S and each touch's summed
+    ``amount / S`` over later purchases are range sums, so no (visit,
+    purchase) pair is formed.  Output: credit and the number of purchases
+    giving credit per click day and UTM triple.
+    """
+    per_buy = range_sums(buys, touches, "visitor_id", "created_at", "visit_date", "_tw",
+                         after=False, out="_norm").where(F.col("_norm") > 0).withColumn(
+        "_share", F.col("amount") / F.col("_norm"))
     credit = range_sums(touches, per_buy, "visitor_id", "visit_date", "created_at", "_share",
                         after=True, out="_credit")
     group = [F.col("visit_date").cast("date").alias("visit_date"),
              F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
              F.col("campaign").alias("utm_campaign")]
     revenue = credit.groupBy(*group).agg(
-        F.sum(F.col("_c") * F.col("_credit")).alias("credited_revenue"))
+        F.sum(F.col("_tw") * F.col("_credit")).alias("credited_revenue"))
     first_touch = touches.groupBy("visitor_id", *group).agg(F.min("visit_date").alias("_first"))
     givers = range_sums(first_touch, per_buy, "visitor_id", "_first", "created_at", None,
                         after=True, out="_n")
-    count = givers.groupBy(*[c for c in ["visit_date", "utm_source", "utm_medium",
-                                         "utm_campaign"]]).agg(
-        F.sum("_n").cast("long").alias("purchases"))
     keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
+    count = givers.groupBy(*keys).agg(F.sum("_n").cast("long").alias("purchases"))
     return join_null_safe(revenue, count, keys).where(F.col("purchases") > 0).select(
         *keys, "credited_revenue", "purchases")
 
 
+def linear_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Split each purchase equally over the buyer's paid visits up to the lead.
+
+    A purchase's touches are the visitor's paid visit rows (repeats count
+    separately) at or before the lead's creation; each of its k touches gets
+    amount / k.  Credit and the number of purchases giving credit are totalled
+    per click day and UTM triple.
+
+    No (visit, purchase) pair is formed: k is a range count per purchase, a
+    visit's credit is the range sum of ``amount / k`` over the visitor's later
+    purchases, and a group's purchase count is the number of the visitor's
+    purchases at or after their first touch in the group.
+    """
+    touches = _paid_touches(sessions).withColumn("_tw", F.col("_c").cast("double"))
+    return _weighted_paid_attribution(_purchases(leads), touches)
+
+
+# Largest power-of-two exponent a single touch weight may take; leaves room
+# below the double range (2^1023) for sums over very many touches.
+_MAX_EXPONENT = 960
+
+
+def time_decay_attribution(sessions: DataFrame, leads: DataFrame,
+                           half_life_days: float = 7.0) -> DataFrame:
+    """Split each purchase over the buyer's paid touches, halving a touch's weight per half-life.
+
+    Touches are as in ``linear_paid_attribution``.  A touch made d days before
+    the lead weighs ``2 ** (-d / half_life_days)`` per visit row, and the
+    purchase amount is divided in proportion to the weights, so recent clicks
+    earn more.  Credit and the purchases giving credit are totalled per click
+    day and UTM triple.
+
+    The kernel factors as ``2 ** (v / h) * 2 ** (-t / h)``: the lead's factor
+    cancels in the ratio, so each touch carries the fixed weight
+    ``2 ** ((v - a) / h)`` and the split is a weighted range sum.  The anchor
+    ``a`` is the midpoint of the visitor's first and last paid touch, which
+    keeps the exponents within +-960 (exact for a visitor whose paid touches
+    span up to 1,920 half-lives, 36 years at 7 days); a visitor beyond that
+    raises an error rather than overflow.
+    """
+    half_life_us = float(half_life_days) * 86400.0 * 1e6
+    touches = _paid_touches(sessions).withColumn("_us", ntz_micros("visit_date"))
+    span = touches.groupBy(F.col("visitor_id").alias("_vid")).agg(
+        ((F.min("_us") + F.max("_us")) / 2.0).alias("_anchor"),
+        ((F.max("_us") - F.min("_us")) / 2.0 / F.lit(half_life_us)).alias("_reach"))
+    exponent = (F.col("_us") - F.col("_anchor")) / F.lit(half_life_us)
+    weighted = touches.join(span, touches["visitor_id"] == span["_vid"]).withColumn(
+        "_tw", F.when(F.col("_reach") <= _MAX_EXPONENT,
+                      F.col("_c") * F.pow(F.lit(2.0), exponent)).otherwise(
+            F.raise_error(F.lit("time_decay_attribution: a visitor's paid touches span more "
+                                "half-lives than a double can weigh")).cast("double"))
+    ).drop("_vid", "_anchor", "_reach", "_us")
+    return _weighted_paid_attribution(_purchases(leads), weighted)
+
+
 def position_based_attribution(sessions: DataFrame, leads: DataFrame,
                                first_share: float = 0.4, last_share: float = 0.4) -> DataFrame:
     """U-shaped attribution: 40% to the first and last paid touch, 20% over the rest.
@@ -193,14 +252,10 @@ def position_based_attribution(sessions: DataFrame, leads: DataFrame,
     last touches then receive their difference to the end shares, found with
     a per-visitor first-touch aggregate and an as-of lookup of the last touch.
     """
-    buys = leads.distinct().where(is_purchase() & F.col("amount").isNotNull()
-                                  & F.col("visitor_id").isNotNull()
-                                  & F.col("created_at").isNotNull()).select(
-        "visitor_id", "lead_id", "created_at", "amount")
+    buys = _purchases(leads)
     paid = paid_visits(sessions).where(F.col("visitor_id").isNotNull()
                                        & F.col("visit_date").isNotNull())
-    touches = paid.groupBy("visitor_id", "visit_date", "source", "medium", "campaign").agg(
-        F.count(F.lit(1)).alias("_c"))
+    touches = _paid_touches(sessions)
     k = F.col("_touches")
     amount = F.col("amount").cast("double")
     middle = F.when(k >= 3, amount * (1.0 - first_share - last_share) / (k - 2))
@@ -277,6 +332,20 @@ SELECT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, medium AS u
        count(DISTINCT lead_id) AS purchases
 FROM k GROUP BY 1, 2, 3, 4"""
 
+TIME_DECAY_ATTRIBUTION_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS pid FROM (SELECT DISTINCT * FROM leads)
+           WHERE {PURCHASE} AND amount IS NOT NULL AND visitor_id IS NOT NULL),
+pairs AS (SELECT p.pid, p.lead_id, p.amount, s.visit_date, s.source, s.medium, s.campaign,
+                 pow(0.5, date_diff('microsecond', s.visit_date, p.created_at)
+                          / (7 * 86400 * 1e6)) AS w
+          FROM p JOIN sessions AS s ON s.visitor_id = p.visitor_id AND s.visit_date <= p.created_at
+          WHERE s.medium IS NOT NULL AND s.medium <> 'organic'),
+k AS (SELECT *, sum(w) OVER (PARTITION BY pid) AS total FROM pairs)
+SELECT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, medium AS utm_medium,
+       campaign AS utm_campaign, sum(amount * w / total) AS credited_revenue,
+       count(DISTINCT lead_id) AS purchases
+FROM k GROUP BY 1, 2, 3, 4"""
+
 LAST_PAID_CLICK_SQL = "WITH " + ATTR_CTE + "\nSELECT * FROM attr"
 
 FIRST_PAID_CLICK_SQL = ("WITH " + attribution_cte("fpc", "visit_date ASC NULLS LAST")
