@@ -23,6 +23,7 @@ from adtrail.operators.asof import asof_latest
 from adtrail.operators.ranking import Order, pick_first
 from adtrail.operators.joins import join_null_safe
 from adtrail.operators.range_sums import range_sums
+from adtrail.session import materialize
 from adtrail.plans.sql_common import ATTR_CTE, PAID, PURCHASE, PURCHASE_FLAG, attribution_cte
 
 LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
@@ -117,13 +118,16 @@ def lead_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
     Unlike ``last_paid_click`` a later paid visit does not hide the lead.  The
     touch is found with an as-of lookup by visitor, which never forms the
-    visit-lead pairs of a visitor.
+    visit-lead pairs of a visitor; only visits of visitors with a lead enter it.
     """
     per_lead = pick_first(leads, ["lead_id"],
                           [Order.asc("visitor_id"), Order.asc("created_at"), Order.asc("amount"),
                            Order.asc("closing_reason"), Order.asc("status_id")],
                           ["visitor_id", "created_at", "amount", "closing_reason", "status_id"])
-    touch = asof_latest(per_lead, paid_visits(sessions), key="visitor_id", left_id="lead_id",
+    per_lead = materialize(per_lead)
+    lead_visits = paid_visits(sessions).join(
+        per_lead.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    touch = asof_latest(per_lead, lead_visits, key="visitor_id", left_id="lead_id",
                         left_time="created_at", right_time="visit_date",
                         tie_order=TAG_ORDER, payload=["source", "medium", "campaign"])
     touch = touch.withColumnRenamed("lead_id", "_lid")
@@ -144,10 +148,17 @@ def _purchases(leads: DataFrame) -> DataFrame:
         "visitor_id", "lead_id", "created_at", "amount")
 
 
-def _paid_touches(sessions: DataFrame) -> DataFrame:
-    """Paid visits with a visitor and a time, one row per distinct touch with its count ``_c``."""
+def _paid_touches(sessions: DataFrame, buys: DataFrame) -> DataFrame:
+    """Paid visits of buyers, one row per distinct touch with its count ``_c``.
+
+    Only visitors with a purchase can receive credit, so the touches are cut
+    to them first (a semi-join on the buyers' ids); everything after works on
+    buyers' touches only.
+    """
+    buyers = buys.select("visitor_id").distinct()
     return paid_visits(sessions).where(F.col("visitor_id").isNotNull()
                                        & F.col("visit_date").isNotNull()) \
+        .join(buyers, "visitor_id", "left_semi") \
         .groupBy("visitor_id", "visit_date", "source", "medium", "campaign").agg(
         F.count(F.lit(1)).alias("_c"))
 
@@ -163,9 +174,11 @@ def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame) -> DataFrame
     purchase) pair is formed.  Output: credit and the number of purchases
     giving credit per click day and UTM triple.
     """
-    per_buy = range_sums(buys, touches, "visitor_id", "created_at", "visit_date", "_tw",
-                         after=False, out="_norm").where(F.col("_norm") > 0).withColumn(
-        "_share", F.col("amount") / F.col("_norm"))
+    touches = materialize(touches)
+    per_buy = materialize(range_sums(
+        buys, touches, "visitor_id", "created_at", "visit_date", "_tw",
+        after=False, out="_norm").where(F.col("_norm") > 0).withColumn(
+        "_share", F.col("amount") / F.col("_norm")))
     credit = range_sums(touches, per_buy, "visitor_id", "visit_date", "created_at", "_share",
                         after=True, out="_credit")
     group = [F.col("visit_date").cast("date").alias("visit_date"),
@@ -195,8 +208,9 @@ def linear_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     purchases, and a group's purchase count is the number of the visitor's
     purchases at or after their first touch in the group.
     """
-    touches = _paid_touches(sessions).withColumn("_tw", F.col("_c").cast("double"))
-    return _weighted_paid_attribution(_purchases(leads), touches)
+    buys = _purchases(leads)
+    touches = _paid_touches(sessions, buys).withColumn("_tw", F.col("_c").cast("double"))
+    return _weighted_paid_attribution(buys, touches)
 
 
 # Largest power-of-two exponent a single touch weight may take; leaves room
@@ -223,7 +237,8 @@ def time_decay_attribution(sessions: DataFrame, leads: DataFrame,
     raises an error rather than overflow.
     """
     half_life_us = float(half_life_days) * 86400.0 * 1e6
-    touches = _paid_touches(sessions).withColumn("_us", ntz_micros("visit_date"))
+    buys = _purchases(leads)
+    touches = _paid_touches(sessions, buys).withColumn("_us", ntz_micros("visit_date"))
     span = touches.groupBy(F.col("visitor_id").alias("_vid")).agg(
         ((F.min("_us") + F.max("_us")) / 2.0).alias("_anchor"),
         ((F.max("_us") - F.min("_us")) / 2.0 / F.lit(half_life_us)).alias("_reach"))
@@ -234,7 +249,7 @@ def time_decay_attribution(sessions: DataFrame, leads: DataFrame,
             F.raise_error(F.lit("time_decay_attribution: a visitor's paid touches span more "
                                 "half-lives than a double can weigh")).cast("double"))
     ).drop("_vid", "_anchor", "_reach", "_us")
-    return _weighted_paid_attribution(_purchases(leads), weighted)
+    return _weighted_paid_attribution(buys, weighted)
 
 
 def position_based_attribution(sessions: DataFrame, leads: DataFrame,
@@ -253,19 +268,18 @@ def position_based_attribution(sessions: DataFrame, leads: DataFrame,
     a per-visitor first-touch aggregate and an as-of lookup of the last touch.
     """
     buys = _purchases(leads)
-    paid = paid_visits(sessions).where(F.col("visitor_id").isNotNull()
-                                       & F.col("visit_date").isNotNull())
-    touches = _paid_touches(sessions)
+    touches = materialize(_paid_touches(sessions, buys))
     k = F.col("_touches")
     amount = F.col("amount").cast("double")
     middle = F.when(k >= 3, amount * (1.0 - first_share - last_share) / (k - 2))
-    per_buy = range_sums(buys, touches, "visitor_id", "created_at", "visit_date", "_c",
-                         after=False, out="_touches").where(k > 0).withColumn(
+    per_buy = materialize(range_sums(
+        buys, touches, "visitor_id", "created_at", "visit_date", "_c",
+        after=False, out="_touches").where(k > 0).withColumn(
         "_middle", F.coalesce(middle, F.lit(0.0))).withColumn(
         "_first_extra", F.when(k == 1, amount).when(k == 2, amount / 2)
         .otherwise(amount * first_share - F.col("_middle"))).withColumn(
         "_last_extra", F.when(k == 1, F.lit(0.0)).when(k == 2, amount / 2)
-        .otherwise(amount * last_share - F.col("_middle")))
+        .otherwise(amount * last_share - F.col("_middle"))))
 
     keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
 
@@ -278,11 +292,12 @@ def position_based_attribution(sessions: DataFrame, leads: DataFrame,
         *as_group("visit_date", "source", "medium", "campaign"),
         (F.col("_c") * F.col("_credit")).alias("_credit"))
     order = [Order.asc("visit_date"), *TAG_ORDER]
-    first = pick_first(paid, ["visitor_id"], order, ["visit_date", "source", "medium", "campaign"])
+    first = pick_first(touches, ["visitor_id"], order,
+                       ["visit_date", "source", "medium", "campaign"])
     first_credit = per_buy.join(first, "visitor_id").select(
         *as_group("visit_date", "source", "medium", "campaign"),
         F.col("_first_extra").alias("_credit"))
-    last = asof_latest(per_buy, paid, key="visitor_id", left_id="lead_id",
+    last = asof_latest(per_buy, touches, key="visitor_id", left_id="lead_id",
                        left_time="created_at", right_time="visit_date", tie_order=TAG_ORDER,
                        payload=["source", "medium", "campaign"], tie_last=True)
     last_credit = per_buy.select("lead_id", "_last_extra").join(last, "lead_id").select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless timestamps are read as they are,
 # adaptive execution re-plans joins and splits skewed partitions at run time.
@@ -54,3 +54,19 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, *parts) if parts else root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several branches of a plan: each
+    branch then reads the written copy instead of re-running the scans and
+    shuffles behind it, and the shortened lineage means a lost executor only
+    costs a re-read, not a recomputation.  The folder is the context's
+    checkpoint folder; when none is set, one below ``shared_dir`` is named.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark, "adtrail", "lineage"))
+    return df.checkpoint(eager=True)
