@@ -12,7 +12,10 @@ status, closing reason or amount:
   visitor is known at all.
 
 Every feature comes from partial aggregates, the as-of lookup or range sums,
-so a visitor with a huge history never lands in one task.  The model is
+so a visitor with a huge history never lands in one task.  Only visits of
+visitors with a lead are read past the first semi-join, and the visits, the
+leads and the feature table are each checkpointed once, because the scaler,
+the model fit and the scoring pass all read them.  The model is
 Spark MLlib's logistic regression on standardised features, trained and
 applied in parallel.
 """
@@ -30,6 +33,7 @@ from adtrail.functions.expressions import is_organic, is_paid, is_purchase, micr
 from adtrail.operators.asof import asof_latest
 from adtrail.operators.range_sums import range_sums
 from adtrail.plans.analysis import distinct_leads
+from adtrail.session import materialize
 
 CLOSED_STATUSES = (142, 143)
 TRAINING_CUTOFF = "2023-08-01"
@@ -40,8 +44,12 @@ HOUR = 3_600_000_000.0
 
 def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per lead_id with the label inputs and the model features."""
-    lead = distinct_leads(leads)
-    visits = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    lead = materialize(distinct_leads(leads))
+    lead_visitors = lead.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
+    visits = materialize(
+        sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .select("visitor_id", "visit_date", "medium")
+        .join(lead_visitors, "visitor_id", "left_semi"))
     last = asof_latest(lead, visits, key="visitor_id", left_id="lead_id",
                        left_time="created_at", right_time="visit_date", tie_order=[],
                        payload=["medium"]).withColumnRenamed("lead_id", "_lid")
@@ -82,7 +90,7 @@ def training_rows(features: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFra
 def lead_purchase_propensity(sessions: DataFrame, leads: DataFrame,
                              cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """Score every distinct lead: the model's probability that it becomes a purchase."""
-    features = lead_features(sessions, leads)
+    features = materialize(lead_features(sessions, leads))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
