@@ -4,6 +4,8 @@ Loads the four inputs, rebuilds both marts as tables, then recomputes every
 dashboard report from those tables and writes each one.  Writing the marts
 first cuts the lineage: every report reads the stored mart instead of
 re-running attribution, and a lost executor costs one report, not the chain.
+The stored marts are also published as the session's temporary views
+``last_paid_click`` and ``campaign_costs``, so ad-hoc SQL can read them by name.
 """
 
 from __future__ import annotations
@@ -57,6 +59,9 @@ def refresh_marketing_dashboard(spark: SparkSession, data_dir: str, out_dir: str
     _write(marts.campaign_costs(attr, inp.spend_tables()), mart_path)
     mart = spark.read.schema(schemas.CAMPAIGN_COSTS).parquet(mart_path)
 
+    attr.createOrReplaceTempView("last_paid_click")
+    mart.createOrReplaceTempView("campaign_costs")
+
     written = [("last_paid_click", attr_path), ("campaign_costs", mart_path)]
     for name, df in dashboard_reports(inp.sessions, inp.leads, attr, mart).items():
         path = os.path.join(out_dir, "reports", name)

@@ -87,3 +87,7 @@ def test_dashboard_refresh_writes_every_report(spark, sf0001, scratch_dir):
     assert summary["campaign_costs"] == jobs.campaign_costs(spark, sf0001).count()
     assert summary["total_cost_and_revenue"] == 1
     assert len(summary) == 18
+    assert spark.sql("SELECT count(*) AS n FROM last_paid_click").first().n == summary[
+        "last_paid_click"]
+    assert spark.sql("SELECT count(*) AS n FROM campaign_costs").first().n == summary[
+        "campaign_costs"]
