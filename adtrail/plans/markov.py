@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.functions.expressions import is_organic, is_paid, is_purchase
+from adtrail.session import materialize
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 RESULT = T.StructType([
@@ -47,9 +48,10 @@ def touch_label(source="source", medium="medium") -> F.Column:
 
 def transition_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Counts of transitions (from_state, to_state) between distinct consecutive states."""
-    touches = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()) \
+    touches = materialize(
+        sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
         .select("visitor_id", F.col("visit_date").alias("t"), touch_label().alias("label"),
-                F.col("visit_date").cast("date").alias("d")).distinct()
+                F.col("visit_date").cast("date").alias("d")).distinct())
 
     w_day = Window.partitionBy("visitor_id", "d").orderBy("t", "label")
     within = touches.withColumn("prev", F.lag("label").over(w_day)).where(
