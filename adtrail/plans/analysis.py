@@ -17,6 +17,7 @@ from adtrail.operators.percentiles import discrete_percentiles
 from adtrail.operators.ranking import Order, pick_first
 from adtrail.plans.sql_common import ATTR_CTE, MART_CTE, PURCHASE, rank_sql, round_ratio_sql
 from adtrail.schemas import UTM
+from adtrail.session import materialize
 
 LEAD_ROW = ["visitor_id", "lead_id", "created_at", "amount", "closing_reason", "status_id"]
 
@@ -101,8 +102,8 @@ def _with_percentiles(groups_df: DataFrame, values: DataFrame, groups: list[str]
 
 def time_to_lead_percentiles_by_source(attr: DataFrame) -> DataFrame:
     """Per source: credited leads and median and 90th percentile click-to-lead time."""
-    rows = attr.where(F.col("lead_id").isNotNull()).select(
-        "utm_source", micros_between("visit_date", "created_at").alias("d"))
+    rows = materialize(attr.where(F.col("lead_id").isNotNull()).select(
+        "utm_source", micros_between("visit_date", "created_at").alias("d")))
     counts = rows.groupBy("utm_source").agg(F.count(F.lit(1)).alias("leads"))
     return _with_percentiles(counts, rows, ["utm_source"], "d",
                              {"p50": 0.5, "p90": 0.9}, True)
@@ -110,8 +111,8 @@ def time_to_lead_percentiles_by_source(attr: DataFrame) -> DataFrame:
 
 def time_to_purchase_by_campaign(attr: DataFrame) -> DataFrame:
     """Per triple: purchases, revenue and discrete p50/p90 click-to-purchase time."""
-    rows = attr.where(is_purchase()).select(
-        *UTM, "amount", micros_between("visit_date", "created_at").alias("d"))
+    rows = materialize(attr.where(is_purchase()).select(
+        *UTM, "amount", micros_between("visit_date", "created_at").alias("d")))
     counts = rows.groupBy(*UTM).agg(F.count(F.lit(1)).alias("purchases"),
                                     F.sum("amount").alias("revenue"))
     return _with_percentiles(counts, rows, UTM, "d", {"p50": 0.5, "p90": 0.9}, True)
