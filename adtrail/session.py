@@ -13,8 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless timestamps are read as they are,
-# adaptive execution re-plans joins and splits skewed partitions at run time.
+# adaptive execution re-plans joins and splits skewed partitions at run time,
+# and checkpointed intermediates are removed once no plan refers to them.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
