@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.decontaminate import find_leaks
+from adtrail.llm.embeddings import link_embeddings
+from adtrail.llm.extraction import extract_main_text
 from adtrail.llm.jaccard import near_duplicates
+from adtrail.llm.language import fit_language, identify_language
 from adtrail.llm.mixing import mix_sources
+from adtrail.llm.sentences import remove_repeated_spans
 from adtrail.llm.sharding import shard_by_size
+from adtrail.llm.suffixes import remove_repeated_bytes
 from adtrail.llm.tables import read_table
 from adtrail.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 
@@ -51,3 +56,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, copied or edited, with the passage's place."""
     return find_leaks(read_table(spark, data_dir, "documents"),
                       read_table(spark, data_dir, "benchmark")).drop("row_key")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.95 or more, with their groups."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language(docs.where(id_fold(4) != 2))
+    held_out = F.coalesce(id_fold(4) == 2, F.lit(False))
+    return identify_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the sentence runs that an earlier document has."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur elsewhere."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400).drop("spans")
