@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm import hashing
-from adtrail.llm.graph import Forest, connected_components
+from adtrail.llm.graph import connected_components
 from adtrail.llm.tables import sized
 from adtrail.session import materialize
 
@@ -26,6 +26,8 @@ PIECES = 3
 BAND = 1.4
 # Shingles that one comparison task holds at most, for two blocks of a group.
 BLOCK_SHINGLES = 1_500_000
+# Shingles for each part of the range of signatures that one task looks through.
+PART_SHINGLES = 2_000_000
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -79,6 +81,8 @@ def signatures(owner: np.ndarray, values: np.ndarray, n_texts: int,
     sizes = np.bincount(owner, minlength=n_texts)
     bands = np.array(size_bands(percent, int(sizes.max(initial=0)) * 100 // percent + 1))
     own = np.searchsorted(bands, sizes, "right") - 1
+    # More than the expected share of parts in which one piece has all values of a set.
+    hollow = 2.5 * PIECES * np.exp(-(1 - 1 / PIECES) * (100 + percent) / (100 - percent) / BAND)
     found = []
     for band, takes in (
             (own, own >= 0),
@@ -86,8 +90,9 @@ def signatures(owner: np.ndarray, values: np.ndarray, n_texts: int,
             (own + 1, sizes * 100 // percent >= bands[np.minimum(own + 1, len(bands) - 1)])):
         top = bands[np.minimum(band + 1, len(bands) - 1)] - 1
         differences = 2 * top * (100 - percent) // (100 + percent)
-        spare = 1 + differences // 40
-        parts = np.where(takes & (differences > 0), differences // 2 + 1 + spare, 0)
+        least_parts = differences // 2 + 1
+        spare = 1 + np.ceil(least_parts * hollow).astype(np.int64)
+        parts = np.where(takes & (differences > 0), least_parts + spare, 0)
         salt = hashing.mix(band.astype(np.uint64) + np.uint64(11))
         found.append(_family(owner, values, n_texts, parts, spare, salt, 1))
     text, signature = (np.concatenate(x) for x in zip(*found))
@@ -100,35 +105,47 @@ def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashing.distinct_per_text(*hashing.shingles(owner, words, len(texts), width), len(texts))
 
 
-def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Forest:
-    """Join the sets that are similar.
+def _nodes(owner: np.ndarray, values: np.ndarray, n_texts: int) -> pa.Array:
+    """One number for each text's set, equal for equal sets; null for an empty set."""
+    sizes = np.bincount(owner, minlength=n_texts)
+    total = np.zeros(n_texts, np.uint64)
+    filled = np.flatnonzero(sizes)
+    if len(filled):
+        total[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
+    return pa.array(hashing.mix(total + sizes.astype(np.uint64)).view(np.int64), mask=sizes == 0)
+
+
+def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A label for each set, shared by those that similar sets connect.
 
     A set is compared with all others at once.  Once every set outside the largest group
     has been, no link is left to find, so a tight group costs few comparisons.
     """
-    forest = Forest()
-    sizes = np.array([len(s) for s in sets])
-    flat = np.concatenate(sets)
-    _, word, shared = np.unique(flat, return_inverse=True, return_counts=True)
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(n), sizes)
+    _, word, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     starts = np.cumsum(sizes) - sizes
-    central = np.add.reduceat(shared[word], starts) / sizes
-    wanted = np.zeros(len(shared), np.int32)
-    todo = np.argsort(-central, kind="stable").tolist()
-    roots = [forest.find(x) for x in nodes.tolist()]
-    while todo:
-        k = todo.pop(0)
+    owners = owner[np.argsort(word, kind="stable")]
+    first = np.cumsum(shared) - shared
+    weight = np.add.reduceat(shared[word], starts)
+    central = np.argsort(-weight / sizes, kind="stable")
+    labels, waiting = np.arange(n), np.ones(n, bool)
+    while True:
+        largest = np.bincount(labels).argmax()
+        rest = central[waiting[central] & (labels[central] != largest)]
+        if waiting.all():
+            rest = central
+        if not len(rest):
+            return labels
+        k = rest[0]
+        waiting[k] = False
         own = word[starts[k]:starts[k] + sizes[k]]
-        wanted[own] = 1
-        common = np.add.reduceat(wanted[word], starts).astype(np.int64)
-        wanted[own] = 0
-        for other in np.flatnonzero(common * 100 >= percent * (sizes + sizes[k] - common)):
-            forest.union(int(nodes[k]), int(nodes[other]))
-        roots = [forest.find(x) for x in nodes.tolist()]
-        largest = max(roots, key=roots.count) if len(roots) < 9 else int(
-            np.asarray(roots)[np.unique(roots, return_index=True)[1]][
-                np.unique(roots, return_counts=True)[1].argmax()])
-        todo = [x for x in todo if roots[x] != largest]
-    return forest
+        counts = shared[own]
+        at = np.repeat(first[own] - np.cumsum(counts) + counts, counts) + np.arange(weight[k])
+        common = np.bincount(owners[at], minlength=n)
+        near = labels[common * 100 >= percent * (sizes + sizes[k] - common)]
+        if len(near) > 1:
+            labels[np.isin(labels, near)] = near.min()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -143,43 +160,56 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Equal sets are one node, so groups of exact copies cost nothing.  A group of candidates
     too large for a task is compared block by block; no pair of it is left out.
     """
-    columns = "doc_id long, row_key long, n_shingles long, node long, signatures array<long>"
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in hashing.chunks(batches):
             n = part.num_rows
             owner, values = _sets(part.column("text"), width)
             sizes = np.bincount(owner, minlength=n)
-            total = np.zeros(n, np.uint64)
-            filled = np.flatnonzero(sizes)
-            if len(filled):
-                total[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
-            node = hashing.mix(total + sizes.astype(np.uint64)).view(np.int64)
-            text, signature = signatures(owner, values, n, percent)
-            offsets = np.searchsorted(text, np.arange(n + 1)).astype(np.int32)
             yield pa.record_batch([
-                part.column("doc_id"), part.column("row_key"), pa.array(sizes),
-                pa.array(node, mask=sizes == 0),
-                pa.ListArray.from_arrays(offsets, pa.array(signature.view(np.int64)))],
-                names=["doc_id", "row_key", "n_shingles", "node", "signatures"])
+                part.column("doc_id"), part.column("row_key"),
+                pa.array(np.bincount(owner, minlength=n)), _nodes(owner, values, n)],
+                names=["doc_id", "row_key", "n_shingles", "node"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("doc_id", "text").alias("row_key"))
-    summary = materialize(keyed.mapInArrow(summarize, columns))
+    summary = materialize(keyed.mapInArrow(
+        summarize, "doc_id long, row_key long, n_shingles long, node long"))
+
+    n_parts = (summary.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 8
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Signatures and nodes by the part of the hash range they fall in."""
+        for part in hashing.chunks(batches):
+            n = part.num_rows
+            owner, values = _sets(part.column("text"), width)
+            node = np.asarray(_nodes(owner, values, n).fill_null(0))
+            once = np.zeros(n, bool)
+            once[np.unique(node, return_index=True)[1]] = True
+            text, signature = signatures(owner[once[owner]], values[once[owner]], n, percent)
+            number = ((signature >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(int)
+            order = np.argsort(number, kind="stable")
+            cuts = np.searchsorted(number[order], np.arange(1, n_parts))
+            yield pa.record_batch([
+                pa.array(np.arange(n_parts, dtype=np.int32)),
+                *(pa.array([x.tobytes() for x in np.split(column[order], cuts)], pa.binary())
+                  for column in (signature, node[text]))], names=["part", "signatures", "nodes"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((2, 0), np.int64)
+        parts: dict[int, list[tuple[bytes, bytes]]] = {}
         for batch in batches:
-            rows = np.concatenate([last, np.stack([np.asarray(c) for c in batch.columns])], 1)
-            same = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
-            pairs = np.unique(np.stack([rows[1, :-1][same], rows[1, 1:][same]], 1), axis=0)
+            for part, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                parts.setdefault(part, []).append(packed)
+        for part in list(parts):
+            signature, node = (np.frombuffer(b"".join(x), np.int64) for x in zip(*parts.pop(part)))
+            order = np.argsort(signature)
+            signature, node = signature[order], node[order]
+            same = (signature[1:] == signature[:-1]) & (node[1:] != node[:-1])
+            pairs = np.unique(np.stack([node[:-1][same], node[1:][same]], 1), axis=0)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-            last = rows[:, -1:]
 
-    signed = (summary.select("node", F.explode("signatures").alias("signature"))
-              .repartition("signature").sortWithinPartitions("signature", "node")
-              .select("signature", "node"))
-    groups = materialize(connected_components(signed.mapInArrow(neighbours, "a long, b long")))
+    packed = keyed.select("text").mapInArrow(pack, "part int, signatures binary, nodes binary")
+    groups = materialize(connected_components(packed.repartitionById(int(n_parts), "part").mapInArrow(
+        neighbours, "a long, b long")))
 
     # One document stands for each node; groups are cut into blocks by their shingles.
     nodes = summary.join(sized(groups), "node").groupBy("node").agg(
@@ -214,12 +244,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, shingles in _tasks(batches):
-            forest = _links(nodes, [np.frombuffer(s, np.uint64) for s in shingles], percent)
-            found = forest.stars()
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in found], names=["a", "b"])
+            labels = _links([np.frombuffer(s, np.uint64) for s in shingles], percent)
+            joined = np.flatnonzero(labels != np.arange(len(labels)))
+            yield pa.record_batch([pa.array(nodes[joined]), pa.array(nodes[labels[joined]])],
+                                  names=["a", "b"])
 
     linked = connected_components(paired.mapInArrow(compare, "a long, b long"))
-    placed = summary.drop("signatures").join(sized(materialize(linked)), "node", "left").withColumn(
+    placed = summary.join(sized(materialize(linked)), "node", "left").withColumn(
         "root", F.coalesce("component", "node", F.xxhash64(F.lit("no words"), "doc_id", "row_key")))
     placed = materialize(placed.withColumn("nth", F.monotonically_increasing_id()))
     best = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"),

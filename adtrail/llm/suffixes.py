@@ -159,6 +159,12 @@ def _cut(strings: list[bytes], splitters: list[bytes]) -> list[int]:
     return [bisect_left(strings, s) for s in splitters]
 
 
+def _unpack(sizes: list[int], packed: bytes) -> list[bytes]:
+    ends = np.cumsum(sizes).tolist()
+    rest = pa.decompress(packed, decompressed_size=ends[-1], codec="zstd", asbytes=True)
+    return [rest[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def _join_ranges(keys: np.ndarray, first: np.ndarray, last: np.ndarray,
                  sure: bool) -> pa.RecordBatch:
     """Ranges of window starts by document as one row each."""
@@ -211,7 +217,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
             for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
                     shared, rest = front_code(strings[a:b])
-                    out.append((k, shared, rest, *(list(x) for x in zip(*(h[1:] for h in held[a:b])))))
+                    packed = pa.compress(b"".join(rest), codec="zstd", asbytes=True)
+                    out.append((k, shared, [len(r) for r in rest], packed, *(list(x) for x in zip(*(h[1:] for h in held[a:b])))))
             held.clear()
             return pa.record_batch(
                 [pa.array(c, t) for c, t in zip(zip(*out), _RUN_TYPES)], names=_RUN_NAMES)
@@ -233,7 +240,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
             yield from _find_ranges(ranges.pop(number), length)
 
     runs = keyed.select("row_key", "text").mapInArrow(
-        sort_runs, "part int, shared array<int>, rest array<binary>, row_key array<long>, "
+        sort_runs, "part int, shared array<int>, sizes array<int>, rest binary, row_key array<long>, "
                    "first array<int>, last array<int>")
     found = materialize(runs.repartitionById(len(splitters) + 1, "part").mapInArrow(
         merge, "row_key long, first array<long>, last array<long>, sure boolean"))
@@ -255,10 +262,24 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     windows = keyed.join(sized(open_places, 400), "row_key").select(
         "row_key", "text", "first", "last").mapInArrow(
             fingerprints, "row_key long, start long, window long")
-    repeated = materialize(windows.groupBy("window").agg(F.count("*").alias("n"))
-                           .where("n > 1").select("window"))
-    again = windows.join(sized(repeated, 24), "window").select(
-        "row_key", F.array("start").alias("first"), F.array("start").alias("last"))
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows whose window the row before or after has too; a batch's last row waits."""
+        held, seen = None, False
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch])
+            window = np.asarray(rows.column("window"))
+            same = window[1:] == window[:-1]
+            repeated = np.append(same, False) | np.insert(same, 0, seen)
+            yield from rows.slice(0, len(window) - 1).filter(
+                pa.array(repeated[:-1])).select(["row_key", "start"]).to_batches()
+            held, seen = rows.slice(len(window) - 1).combine_chunks().to_batches()[0], repeated[-1]
+        if seen:
+            yield held.select(["row_key", "start"])
+
+    again = (windows.repartition("window").sortWithinPartitions("window")
+             .mapInArrow(repeats, "row_key long, start long")
+             .select("row_key", F.array("start").alias("first"), F.array("start").alias("last")))
     covered = materialize(gathered(found.where("sure").drop("sure").union(again)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,7 +328,7 @@ def _expand(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _find_ranges(runs: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     """Window starts that surely repeat, and those that may, from one range of suffixes."""
     sources, shared, sizes = [], [], []
-    for run, k, string in merge_runs([(r[0], r[1]) for r in runs]):
+    for run, k, string in merge_runs([(r[0], _unpack(r[1], r[2])) for r in runs]):
         sources.append(run)
         shared.append(k)
         sizes.append(len(string))
@@ -315,7 +336,7 @@ def _find_ranges(runs: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     # A run's strings leave the merge in their order, so a stable sort lines up their places.
     order = np.argsort(source, kind="stable")
     key, first, last = (np.zeros(len(order), np.int64) for _ in range(3))
-    for column, out in ((2, key), (3, first), (4, last)):
+    for column, out in ((3, key), (4, first), (5, last)):
         out[order] = np.concatenate([np.asarray(r[column], np.int64) for r in runs])
     same = np.zeros(len(order), bool)
     same[1:] = (shared[1:] == sizes[1:]) & (sizes[1:] == sizes[:-1])
@@ -333,6 +354,6 @@ def _find_ranges(runs: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     yield _join_ranges(key[leader][maybe], first[leader][maybe], upto[maybe], False)
 
 
-_RUN_NAMES = ["part", "shared", "rest", "row_key", "first", "last"]
-_RUN_TYPES = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.int64()),
+_RUN_NAMES = ["part", "shared", "sizes", "rest", "row_key", "first", "last"]
+_RUN_TYPES = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()),
               pa.list_(pa.int32()), pa.list_(pa.int32())]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # A side of a join is broadcast only when its counted rows times its row width
 # stay below this many bytes; beyond it the join shuffles.
 BROADCAST_BYTES = 48 << 20
+BATCH_ROWS = 1000
 
 
 _ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -20,7 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Workers get the folder the package was imported from on their path, for sessions
     started elsewhere.  Clusters without shared folders install the package or ship it.
+    Texts are long, so the session's Arrow batches are held to ``BATCH_ROWS`` rows.
     """
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     paths = spark.sparkContext.environment.get("PYTHONPATH", "")
     if _ROOT not in paths.split(os.pathsep):
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, _ROOT]))
