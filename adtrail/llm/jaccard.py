@@ -21,9 +21,9 @@ from adtrail.llm.graph import connected_components
 from adtrail.llm.tables import sized
 from adtrail.session import materialize
 
-PIECES = 3
+PIECES = 5
 # Width of a size band: the largest set is this many times the smallest.
-BAND = 1.4
+BAND = 1.15
 # Shingles that one comparison task holds at most, for two blocks of a group.
 BLOCK_SHINGLES = 1_500_000
 # Shingles for each part of the range of signatures that one task looks through.
