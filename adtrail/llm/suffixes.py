@@ -259,7 +259,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.record_batch([part.column("row_key").take(pa.array(owner)), pa.array(start),
                                    pa.array(value.view(np.int64))], names=["row_key", "start", "window"])
 
-    windows = keyed.join(sized(open_places, 400), "row_key").select(
+    windows = keyed.join(sized(open_places, "120 + 16 * size(first)"), "row_key").select(
         "row_key", "text", "first", "last").mapInArrow(
             fingerprints, "row_key long, start long, window long")
 
@@ -280,7 +280,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     again = (windows.repartition("window").sortWithinPartitions("window")
              .mapInArrow(repeats, "row_key long, start long")
              .select("row_key", F.array("start").alias("first"), F.array("start").alias("last")))
-    covered = materialize(gathered(found.where("sure").drop("sure").union(again)))
+
+    def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield from _merge_spans(part, length)
+
+    covered = materialize(gathered(found.where("sure").drop("sure").union(again)).mapInArrow(
+        join_spans, "row_key long, first array<long>, last array<long>"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in hashing.chunks(batches):
@@ -303,7 +309,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
                 pa.array(spans, pa.list_(pa.list_(pa.int64())))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
-    return keyed.join(sized(covered, 400), "row_key", "left").select(
+    return keyed.join(sized(covered, "120 + 16 * size(first)"), "row_key", "left").select(
         "doc_id", "text", "first", "last").mapInArrow(
             measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                      "spans array<array<long>>")
@@ -317,6 +323,22 @@ def _ranges(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             *(np.asarray(x.flatten()).astype(np.int64) for x in (first, last)))
 
 
+def _merge_spans(part: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """The same covered bytes in as few ranges as possible: those that touch become one."""
+    owner, first, last = _ranges(part)
+    if len(owner):
+        # Rows are laid end to end, far enough apart that none reaches into the next.
+        base = owner * (int(last.max()) + length + 1)
+        order = np.argsort(base + first, kind="stable")
+        begin, reach = (base + first)[order], np.maximum.accumulate((base + last)[order])
+        new = np.flatnonzero(np.append(True, begin[1:] > reach[:-1] + length))
+        ends = np.append(new[1:], len(begin)) - 1
+        own = base[order][new]
+        keys = np.asarray(part.column("row_key"))[owner[order][new]]
+        yield _join_ranges(keys, begin[new] - own, reach[ends] - own, True).select(
+            ["row_key", "first", "last"])
+
+
 def _expand(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Row number and place of every window start in a batch's ranges."""
     owner, first, last = _ranges(part)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side of a join is broadcast only when its counted rows times its row width
-# stay below this many bytes; beyond it the join shuffles.
+# A side of a join is broadcast only when its measured rows stay below this many
+# bytes; beyond it the join shuffles.
 BROADCAST_BYTES = 48 << 20
 BATCH_ROWS = 1000
 
@@ -31,13 +31,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def sized(derived: DataFrame, row_bytes: int = 64) -> DataFrame:
-    """Mark ``derived`` for broadcast if its counted rows fit ``BROADCAST_BYTES``.
+def sized(derived: DataFrame, row_bytes: int | str = 64) -> DataFrame:
+    """Mark ``derived`` for broadcast if its rows fit ``BROADCAST_BYTES``.
 
-    Pass a materialized table: it is counted here and read again by the join.  A
-    larger table is returned as it is, and the join shuffles both sides.
+    ``row_bytes`` is the width of a row, or an SQL expression for it where rows hold
+    arrays.  Pass a materialized table: it is measured here and read again by the join.
+    A larger table is returned as it is, and the join shuffles both sides.
     """
-    return F.broadcast(derived) if derived.count() * row_bytes <= BROADCAST_BYTES else derived
+    total = derived.agg(F.sum(F.expr(str(row_bytes)))).first()[0] or 0
+    return F.broadcast(derived) if total <= BROADCAST_BYTES else derived
 
 
 def class_sample(rows: DataFrame, label: str, per_class: int, key: str) -> DataFrame:
