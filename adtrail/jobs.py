@@ -8,6 +8,7 @@ DataFrame; nothing is collected to the Spark driver.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from adtrail.session import shared_dir
 from adtrail.sources import export, ingest
 from adtrail.sources.tables import Inputs, load_inputs, table_path
 from adtrail.streaming import streams
+from adtrail.streaming.state import full_path
 
 
 def _attr(inp: Inputs) -> DataFrame:
@@ -257,8 +259,12 @@ def approx_top_campaigns_by_visits(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Output folder for a data folder's written tables, below the shared folder."""
-    label = os.path.basename(os.path.normpath(data_dir))
+    """Output folder for a data folder's written tables, below the shared folder.
+
+    Its name holds a digest of the full path: folders that share a last name stay apart.
+    """
+    digest = hashlib.sha256(full_path(spark, data_dir).encode()).hexdigest()[:16]
+    label = f"{os.path.basename(os.path.normpath(data_dir))}-{digest}"
     return shared_dir(spark, "adtrail", label, *parts)
 
 
@@ -295,7 +301,7 @@ def refresh_marketing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Streaming jobs keep their checkpoint and state in a stable folder per data
 # folder, so running a job again resumes it instead of starting over.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:

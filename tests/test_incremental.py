@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail import jobs
 from adtrail.plans import attribution, marts, reports
 from adtrail.streaming import streams
 from adtrail.streaming.upsert import AttributionUpsert, CampaignCostUpsert, DailySpendUpsert
@@ -46,6 +47,39 @@ def test_attribution_upsert_intermediate_states(spark, scratch_dir):
         assert_same(spark_rows(up.read()), spark_rows(attribution.last_paid_click(seen_s, seen_l)))
 
 
+@pytest.mark.parametrize("stop", ["before the commit", "after the commit"])
+def test_stopped_upsert_loses_nothing(spark, inp, scratch_dir, monkeypatch, stop):
+    up = AttributionUpsert(spark, scratch_dir, buckets=4)
+    up.apply(0, part(inp.sessions, 0, 2), part(inp.leads, 0, 2))
+    before = spark_rows(up.read())
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        if stop == "before the commit":
+            patch.setattr(up.table, "_commit", stopped)
+        else:
+            patch.setattr(up.log, "mark", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            up.apply(1, part(inp.sessions, 1, 2), part(inp.leads, 1, 2))
+    if stop == "before the commit":
+        assert_same(spark_rows(up.read()), before)
+    again = AttributionUpsert(spark, scratch_dir, buckets=4)
+    again.apply(1, part(inp.sessions, 1, 2), part(inp.leads, 1, 2))
+    assert_same(spark_rows(again.read()),
+                spark_rows(attribution.last_paid_click(inp.sessions, inp.leads)))
+
+
+def test_folders_with_one_last_name_stay_apart(spark, inp, scratch_dir):
+    for parent, i in [("a", 0), ("b", 1)]:
+        folder = os.path.join(scratch_dir, parent, "day")
+        visits = part(inp.sessions, i, 2)
+        visits.coalesce(1).write.parquet(os.path.join(folder, "sessions.parquet"))
+        assert_same(spark_rows(jobs.stream_daily_visits_by_channel(spark, folder)),
+                    spark_rows(reports.daily_visits_by_channel(visits)))
+
+
 def test_daily_spend_upsert(spark, inp, scratch_dir):
     up = DailySpendUpsert(spark, scratch_dir, buckets=8)
     for i in [1, 0, 1, 2]:
