@@ -163,9 +163,13 @@ def _paid_touches(sessions: DataFrame, buys: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_c"))
 
 
-def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame) -> DataFrame:
+def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame,
+                               line: str = "visitor_id") -> DataFrame:
     """Split each purchase over its touches in proportion to the touches' weight ``_tw``.
 
+    Purchases and touches meet when they share ``line``: the visitor, or a part of
+    the visitor's time line.
+
     A purchase's touches are the visitor's touches at or before the lead's
     creation.  A touch weighing ``_tw`` (its row count times a factor that
     depends on the touch alone) receives ``amount * _tw / S``, where S is the
@@ -176,10 +180,10 @@ def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame) -> DataFrame
     """
     touches = materialize(touches)
     per_buy = materialize(range_sums(
-        buys, touches, "visitor_id", "created_at", "visit_date", "_tw",
+        buys, touches, line, "created_at", "visit_date", "_tw",
         after=False, out="_norm").where(F.col("_norm") > 0).withColumn(
         "_share", F.col("amount") / F.col("_norm")))
-    credit = range_sums(touches, per_buy, "visitor_id", "visit_date", "created_at", "_share",
+    credit = range_sums(touches, per_buy, line, "visit_date", "created_at", "_share",
                         after=True, out="_credit")
     group = [F.col("visit_date").cast("date").alias("visit_date"),
              F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
@@ -213,9 +217,9 @@ def linear_paid_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return _weighted_paid_attribution(buys, touches)
 
 
-# Largest power-of-two exponent a single touch weight may take; leaves room
-# below the double range (2^1023) for sums over very many touches.
-_MAX_EXPONENT = 960
+# Half-lives in one block of a time line.  Touches a whole block older than another
+# weigh less than 2^-256 of it, far below the rounding of a double.
+_BLOCK = 256
 
 
 def time_decay_attribution(sessions: DataFrame, leads: DataFrame,
@@ -230,26 +234,39 @@ def time_decay_attribution(sessions: DataFrame, leads: DataFrame,
 
     The kernel factors as ``2 ** (v / h) * 2 ** (-t / h)``: the lead's factor
     cancels in the ratio, so each touch carries the fixed weight
-    ``2 ** ((v - a) / h)`` and the split is a weighted range sum.  The anchor
-    ``a`` is the midpoint of the visitor's first and last paid touch, which
-    keeps the exponents within +-960 (exact for a visitor whose paid touches
-    span up to 1,920 half-lives, 36 years at 7 days); a visitor beyond that
-    raises an error rather than overflow.
+    ``2 ** ((v - a) / h)`` and the split is a weighted range sum.  To keep
+    weights within a double's range for any half-life, time is cut into blocks
+    of 256 half-lives.  A purchase is split in the block of its latest touch, over
+    the touches of that block and the one before, weighed from the block's start.
     """
     half_life_us = float(half_life_days) * 86400.0 * 1e6
-    buys = _purchases(leads)
-    touches = _paid_touches(sessions, buys).withColumn("_us", ntz_micros("visit_date"))
-    span = touches.groupBy(F.col("visitor_id").alias("_vid")).agg(
-        ((F.min("_us") + F.max("_us")) / 2.0).alias("_anchor"),
-        ((F.max("_us") - F.min("_us")) / 2.0 / F.lit(half_life_us)).alias("_reach"))
-    exponent = (F.col("_us") - F.col("_anchor")) / F.lit(half_life_us)
-    weighted = touches.join(span, touches["visitor_id"] == span["_vid"]).withColumn(
-        "_tw", F.when(F.col("_reach") <= _MAX_EXPONENT,
-                      F.col("_c") * F.pow(F.lit(2.0), exponent)).otherwise(
-            F.raise_error(F.lit("time_decay_attribution: a visitor's paid touches span more "
-                                "half-lives than a double can weigh")).cast("double"))
-    ).drop("_vid", "_anchor", "_reach", "_us")
-    return _weighted_paid_attribution(buys, weighted)
+    span = F.lit(_BLOCK * half_life_us)
+
+    def block(time: str) -> F.Column:
+        return F.floor(ntz_micros(time) / span)
+
+    def line() -> F.Column:
+        return F.concat_ws(" ", "visitor_id", "_anchor")
+
+    buys = _purchases(leads).withColumn("_block", block("created_at"))
+    touches = materialize(_paid_touches(sessions, buys).withColumn("_block", block("visit_date")))
+    blocks = touches.select("visitor_id", "_block", "visit_date").unionByName(
+        buys.select("visitor_id", "_block"), allowMissingColumns=True).groupBy(
+        "visitor_id", "_block").agg(F.min("visit_date").alias("_from"))
+    earlier = Window.partitionBy("visitor_id").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.max(
+        F.when(F.col("_from").isNotNull(), F.col("_block"))).over(earlier))
+    anchored = buys.join(blocks, ["visitor_id", "_block"]).withColumn(
+        "_anchor", F.when(F.col("_from") <= F.col("created_at"), F.col("_block"))
+        .otherwise(F.col("_before"))).where(F.col("_anchor").isNotNull()).withColumn(
+        "_line", line()).drop("_block", "_from", "_before", "_anchor")
+    exponent = (ntz_micros("visit_date") - F.col("_anchor") * span) / F.lit(half_life_us)
+    weighted = touches.withColumn(
+        "_anchor", F.explode(F.array(F.col("_block"), F.col("_block") + 1))).withColumn(
+        "_tw", F.col("_c") * F.pow(F.lit(2.0), exponent)).withColumn("_line", line()).drop(
+        "_block", "_anchor")
+    return _weighted_paid_attribution(anchored, weighted, "_line")
 
 
 def position_based_attribution(sessions: DataFrame, leads: DataFrame,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import PySparkException
 
 from adtrail.plans import attribution
 from tests import fixture_data
@@ -47,7 +46,8 @@ def brute_force(sessions, leads, half_life_days=7.0):
     for v, lead_id, created, amount in buys:
         touches = [(ts(t), src, m, c) for sv, t, src, m, c in sessions
                    if sv == v and m is not None and m != "organic" and ts(t) <= ts(created)]
-        weights = [0.5 ** ((ts(created) - t).total_seconds() / 86400 / half_life_days)
+        latest = max((t for t, *_ in touches), default=None)
+        weights = [0.5 ** ((latest - t).total_seconds() / 86400 / half_life_days)
                    for t, *_ in touches]
         for (t, src, m, c), w in zip(touches, weights):
             key = (t.date(), src, m, c)
@@ -57,9 +57,10 @@ def brute_force(sessions, leads, half_life_days=7.0):
                   for k in credit)
 
 
-def run(spark, sessions, leads):
+def run(spark, sessions, leads, half_life_days=7.0):
     inp = fixture_data.inputs(spark, sessions=sessions, leads=leads, vk=[], ya=[])
-    rows = attribution.time_decay_attribution(inp.sessions, inp.leads).collect()
+    rows = attribution.time_decay_attribution(
+        inp.sessions, inp.leads, half_life_days).collect()
     return sorted((r.visit_date, r.utm_source, r.utm_medium, r.utm_campaign or "",
                    round(r.credited_revenue, 6), r.purchases) for r in rows)
 
@@ -80,9 +81,7 @@ def test_halving_weights_by_hand(spark):
     assert sum(v[0] for v in got.values()) == pytest.approx(700 + 300 + 1000)
 
 
-def test_touches_spanning_too_long_are_refused(spark):
-    sessions = [("old", "1980-01-01 00:00:00", "vk", "cpc", "alpha"),
-                ("old", "2024-01-01 00:00:00", "vk", "cpc", "alpha")]
-    leads = [("old", "O1", "2024-01-02 00:00:00", 100, SALE, 142)]
-    with pytest.raises(PySparkException):
-        run(spark, sessions, leads)
+@pytest.mark.parametrize("half_life_days", [1 / 24, 1 / 1440])
+def test_short_half_lives(spark, half_life_days):
+    assert run(spark, SESSIONS, LEADS, half_life_days) == brute_force(
+        SESSIONS, LEADS, half_life_days)
