@@ -106,14 +106,18 @@ def round_ratio(numerator: str | Column, denominator: str | Column, places: int,
                 scale: int = 1) -> Column:
     """``scale * numerator / denominator`` rounded half away from zero, as a double.
 
-    Integer operands are divided as exact decimals, the scale factor is applied
-    before the division and rounding happens once, at the end.  A zero or NULL
+    The operands are integers, and so is every step up to the last: half a unit is
+    added before an exact division, so rounding happens once.  A zero or NULL
     denominator, or a NULL numerator, gives NULL rather than an error, so one
     empty group cannot fail a whole report.
     """
-    num = col(numerator).cast("decimal(20,0)") * F.lit(scale).cast("decimal(3,0)")
-    den = col(denominator).cast("decimal(20,0)")
-    return F.round(F.try_divide(num, den), places).cast("double")
+    num = col(numerator).cast("decimal(20,0)")
+    den = F.nullif(col(denominator).cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+    twice = F.abs(den) * F.lit(2)
+    units = F.abs(num) * F.lit(2 * scale * 10 ** places) + F.abs(den)
+    rounded = ((units - F.pmod(units, twice)) / twice).cast("decimal(28,0)")
+    value = (rounded / F.lit(10 ** places)).cast("double")
+    return F.when(F.signum(num) * F.signum(den) < 0, -value).otherwise(value)
 
 
 def rank_of(n: str | Column, q: float | Fraction) -> Column:

@@ -2,45 +2,51 @@
 
 The data folder holds the four inputs as ``sessions.parquet``,
 ``leads.parquet``, ``vk_ads.parquet`` and ``ya_ads.parquet`` (files or
-folders).  Every job reads the whole of its inputs and returns a lazy
-DataFrame; nothing is collected to the Spark driver.
+folders).  Every job covers the whole of its inputs.  Reports on the marts read them
+as stored tables, which are rebuilt first when an input file has changed.  Some jobs
+compute shared intermediates while the plan is built; what remains is lazy.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtrail.plans import (
-    analysis, approximate, attribution, dashboard, markov, marts, propensity, quality, reports,
-    traffic)
-from adtrail.session import shared_dir
+    analysis, approximate, attribution, dashboard, journeys, markov, marts, propensity, quality,
+    reports, stored_marts, traffic)
+from adtrail.session import full_path, shared_dir
 from adtrail.sources import export, ingest
-from adtrail.sources.tables import Inputs, load_inputs, table_path
+from adtrail.sources.tables import load_inputs, table_path
 from adtrail.streaming import streams
-from adtrail.streaming.state import full_path
 
 
-def _attr(inp: Inputs) -> DataFrame:
-    return attribution.last_paid_click(inp.sessions, inp.leads)
+def _attr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_marts.stored_attribution(spark, data_dir, _out(spark, data_dir, "marts"))
 
 
-def _mart(inp: Inputs) -> DataFrame:
-    return marts.campaign_costs(_attr(inp), inp.spend_tables())
+def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_marts.stored_costs(spark, data_dir, _out(spark, data_dir, "marts"))
+
+
+def store_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_marts.store_marts(spark, data_dir, _out(spark, data_dir, "marts"))
 
 
 def last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _attr(load_inputs(spark, data_dir))
+    return _attr(spark, data_dir).orderBy(*attribution.attribution_display())
 
 
 def campaign_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mart(load_inputs(spark, data_dir))
+    return _mart(spark, data_dir).orderBy(*marts.cost_display())
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.campaign_funnel(_attr(load_inputs(spark, data_dir)))
+    return marts.campaign_funnel(_attr(spark, data_dir))
 
 
 def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,29 +54,29 @@ def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_paid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.top_paid_clicks(_attr(load_inputs(spark, data_dir)))
+    return attribution.top_paid_clicks(_attr(spark, data_dir))
 
 
 def top_campaigns_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.top_campaigns_by_revenue(_mart(load_inputs(spark, data_dir)))
+    return marts.top_campaigns_by_revenue(_mart(spark, data_dir))
 
 
 def campaign_costs_for_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.campaign_costs_for_period(_mart(load_inputs(spark, data_dir)))
+    return marts.campaign_costs_for_period(_mart(spark, data_dir))
 
 
 def first_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return attribution.first_paid_click(inp.sessions, inp.leads)
 
 
 def lead_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return attribution.lead_touch_attribution(inp.sessions, inp.leads)
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_inputs(spark, data_dir).sessions
+    return load_inputs(spark, data_dir, "sessions").sessions
 
 
 def daily_visits_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,99 +92,99 @@ def monthly_organic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_economics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.unit_economics_by_source(_mart(load_inputs(spark, data_dir)))
+    return reports.unit_economics_by_source(_mart(spark, data_dir))
 
 
 def monthly_unit_economics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_unit_economics_by_source(_mart(load_inputs(spark, data_dir)))
+    return reports.monthly_unit_economics_by_source(_mart(spark, data_dir))
 
 
 def total_cost_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.total_cost_and_revenue(_mart(load_inputs(spark, data_dir)))
+    return reports.total_cost_and_revenue(_mart(spark, data_dir))
 
 
 def unit_economics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.unit_economics_overall(_mart(load_inputs(spark, data_dir)))
+    return reports.unit_economics_overall(_mart(spark, data_dir))
 
 
 def attributed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.attributed_funnel(_mart(load_inputs(spark, data_dir)))
+    return reports.attributed_funnel(_mart(spark, data_dir))
 
 
 def daily_spend_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_spend_by_source(_mart(load_inputs(spark, data_dir)))
+    return reports.daily_spend_by_source(_mart(spark, data_dir))
 
 
 def daily_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_revenue_by_source(_mart(load_inputs(spark, data_dir)))
+    return reports.daily_revenue_by_source(_mart(spark, data_dir))
 
 
 def monthly_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_roi(_mart(load_inputs(spark, data_dir)))
+    return reports.monthly_roi(_mart(spark, data_dir))
 
 
 def monthly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_purchases(_mart(load_inputs(spark, data_dir)))
+    return reports.monthly_purchases(_mart(spark, data_dir))
 
 
 def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return reports.conversion_rates(inp.sessions, inp.leads)
 
 
 def purchases_after_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return reports.purchases_after_visit(inp.sessions, inp.leads)
 
 
 def registered_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return reports.registered_leads(inp.sessions, inp.leads)
 
 
 def time_to_purchase_p90(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.time_to_purchase_p90(_attr(load_inputs(spark, data_dir)))
+    return reports.time_to_purchase_p90(_attr(spark, data_dir))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.campaign_performance(_mart(load_inputs(spark, data_dir)))
+    return analysis.campaign_performance(_mart(spark, data_dir))
 
 
 def monthly_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.monthly_campaign_summary(_mart(load_inputs(spark, data_dir)))
+    return analysis.monthly_campaign_summary(_mart(spark, data_dir))
 
 
 def source_spend_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.source_spend_share_by_month(_mart(load_inputs(spark, data_dir)))
+    return analysis.source_spend_share_by_month(_mart(spark, data_dir))
 
 
 def cumulative_spend_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.cumulative_spend_and_revenue(_mart(load_inputs(spark, data_dir)))
+    return analysis.cumulative_spend_and_revenue(_mart(spark, data_dir))
 
 
 def time_to_lead_percentiles_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.time_to_lead_percentiles_by_source(_attr(load_inputs(spark, data_dir)))
+    return analysis.time_to_lead_percentiles_by_source(_attr(spark, data_dir))
 
 
 def time_to_purchase_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.time_to_purchase_by_campaign(_attr(load_inputs(spark, data_dir)))
+    return analysis.time_to_purchase_by_campaign(_attr(spark, data_dir))
 
 
 def lead_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.lead_status_breakdown(load_inputs(spark, data_dir).leads)
+    return analysis.lead_status_breakdown(load_inputs(spark, data_dir, "leads").leads)
 
 
 def purchase_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.purchase_amount_percentiles(load_inputs(spark, data_dir).leads)
+    return analysis.purchase_amount_percentiles(load_inputs(spark, data_dir, "leads").leads)
 
 
 def click_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.click_cohort_revenue(_attr(load_inputs(spark, data_dir)))
+    return analysis.click_cohort_revenue(_attr(spark, data_dir))
 
 
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
-    return analysis.attribution_coverage(_attr(inp), inp.leads)
+    inp = load_inputs(spark, data_dir, "leads")
+    return analysis.attribution_coverage(_attr(spark, data_dir), inp.leads)
 
 
 def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,31 +208,31 @@ def top_visitors_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return quality.orphan_leads(inp.sessions, inp.leads)
 
 
 def lead_attribution_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
-    return quality.lead_attribution_status(inp.sessions, inp.leads, _attr(inp))
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    return quality.lead_attribution_status(inp.sessions, inp.leads, _attr(spark, data_dir))
 
 
 def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
-    return quality.unattributed_spend(marts.daily_ad_spend(inp.spend_tables()), _mart(inp))
+    inp = load_inputs(spark, data_dir, "vk_ads", "ya_ads")
+    return quality.unattributed_spend(marts.daily_ad_spend(inp.spend_tables()), _mart(spark, data_dir))
 
 
 def platform_spend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
-    return quality.platform_spend_conflicts(marts.daily_ad_spend(inp.spend_tables()), _mart(inp))
+    inp = load_inputs(spark, data_dir, "vk_ads", "ya_ads")
+    return quality.platform_spend_conflicts(marts.daily_ad_spend(inp.spend_tables()), _mart(spark, data_dir))
 
 
 def spend_without_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.spend_without_revenue(_mart(load_inputs(spark, data_dir)))
+    return quality.spend_without_revenue(_mart(spark, data_dir))
 
 
 def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "vk_ads", "ya_ads")
     return quality.tag_variants([
         ("sessions", inp.sessions, ["source", "medium", "campaign"]),
         ("vk_ads", inp.vk_ads, ["utm_source", "utm_medium", "utm_campaign"]),
@@ -247,11 +253,11 @@ def approx_daily_unique_visitors_by_source(spark: SparkSession, data_dir: str) -
 
 
 def approx_time_to_purchase_p90(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approximate.approx_time_to_purchase_p90(_attr(load_inputs(spark, data_dir)))
+    return approximate.approx_time_to_purchase_p90(_attr(spark, data_dir))
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approximate.approx_purchase_amount_quantiles(_attr(load_inputs(spark, data_dir)))
+    return approximate.approx_purchase_amount_quantiles(_attr(spark, data_dir))
 
 
 def approx_top_campaigns_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,12 +291,12 @@ def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_attribution_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.export_attribution_csv(spark, _attr(load_inputs(spark, data_dir)),
+    return export.export_attribution_csv(spark, _attr(spark, data_dir),
                                          _out(spark, data_dir, "exports", "attribution_csv"))
 
 
 def export_campaign_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.export_campaign_csv(spark, _mart(load_inputs(spark, data_dir)),
+    return export.export_campaign_csv(spark, _mart(spark, data_dir),
                                       _out(spark, data_dir, "exports", "campaign_csv"))
 
 
@@ -346,29 +352,62 @@ def stream_purchases_after_visit(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def linear_paid_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return attribution.linear_paid_attribution(inp.sessions, inp.leads)
 
 
 def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return attribution.time_decay_attribution(inp.sessions, inp.leads)
 
 
 def lead_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return propensity.lead_purchase_propensity(inp.sessions, inp.leads)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return markov.markov_channel_attribution(spark, inp.sessions, inp.leads)
 
 
 def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = load_inputs(spark, data_dir)
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
     return attribution.position_based_attribution(inp.sessions, inp.leads)
 
 
 def weekly_campaign_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.weekly_campaign_costs(_mart(load_inputs(spark, data_dir)))
+    return analysis.weekly_campaign_costs(_mart(spark, data_dir))
+
+
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    return analysis.attribution_model_comparison(
+        _attr(spark, data_dir), attribution.first_paid_click(inp.sessions, inp.leads),
+        attribution.lead_touch_attribution(inp.sessions, inp.leads),
+        attribution.linear_paid_attribution(inp.sessions, inp.leads))
+
+
+def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """June 2023's campaign results as known at its end, beside today's."""
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    closed = date(2023, 7, 1)
+    then = attribution.last_paid_click(inp.sessions.where(F.col("visit_date") < F.lit(closed)),
+                                       inp.leads.where(F.col("created_at") < F.lit(closed)))
+    return analysis.closed_month_restatement(
+        marts.campaign_funnel(then), marts.campaign_funnel(_attr(spark, data_dir)),
+        date(2023, 6, 1))
+
+
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    return journeys.landing_page_performance(inp.sessions, inp.leads)
+
+
+def weekly_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.weekly_visitor_retention(_sessions(spark, data_dir))
+
+
+def visitor_channel_paths_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    return journeys.visitor_channel_paths_by_day(inp.sessions, inp.leads)

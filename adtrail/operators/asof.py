@@ -4,9 +4,9 @@ A plain join on the key followed by "keep the latest" forms every (left, right)
 pair of a key, which explodes for a tracker id with a tenth of all visits.
 The lookup is split by calendar day instead:
 
-* same day: right rows are first reduced to one per (key, instant); both sides
-  are merged in time order within (key, day) and the last right row seen so far
-  is carried forward onto each left row;
+* same day: both sides are first reduced to one row per (key, instant), then
+  merged in time order within (key, day); the last right row seen so far is
+  carried forward onto each left instant;
 * earlier days: right rows are reduced to the last instant of each (key, day),
   left rows to their distinct (key, day); within each key, days are merged in
   order and the last right day strictly before each left day is carried forward.
@@ -31,7 +31,7 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_id: str,
     Right rows match on equal non-NULL ``key`` with ``right_time <= left_time``;
     among right rows at the latest instant, ``tie_order`` picks the first (or,
     with ``tie_last``, the last).  Left
-    rows without a match get NULL payload.  ``left_id`` must be unique in left.
+    rows without a match get NULL payload.
     """
     r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(key).alias("_k"), F.col(right_time).alias("_t"), *payload)
@@ -40,35 +40,31 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_id: str,
         "_k", "_t", F.col("_t").cast("date").alias("_d"),
         F.struct(F.col("_t").alias("_rt"), *payload).alias("_hit"))
 
-    lrows = left.where(F.col(key).isNotNull() & F.col(left_time).isNotNull()).select(
-        F.col(left_id).alias("_id"), F.col(key).alias("_k"), F.col(left_time).alias("_t"),
-        F.col(left_time).cast("date").alias("_d"))
+    points = left.where(F.col(key).isNotNull() & F.col(left_time).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(left_time).alias("_t"),
+        F.col(left_time).cast("date").alias("_d")).distinct()
 
     hit_type = instants.schema["_hit"].dataType
-    same_day_rows = instants.select(
-        "_k", "_d", "_t", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_id"),
-        "_hit").unionByName(lrows.select(
-            "_k", "_d", "_t", F.lit(1).alias("_kind"), F.col("_id").cast("string"),
-            F.lit(None).cast(hit_type).alias("_hit")))
+    empty = F.lit(None).cast(hit_type).alias("_hit")
+    day_rows = instants.select("_k", "_d", "_t", F.lit(0).alias("_kind"), "_hit").unionByName(
+        points.select("_k", "_d", "_t", F.lit(1).alias("_kind"), empty))
     w_day = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (same_day_rows.withColumn("_seen", F.last("_hit", ignorenulls=True).over(w_day))
-                .where(F.col("_kind") == 1).select("_id", F.col("_seen").alias("_same")))
+    same_day = (day_rows.withColumn("_same", F.last("_hit", ignorenulls=True).over(w_day))
+                .where(F.col("_kind") == 1).select("_k", "_d", "_t", "_same"))
 
     day_last = pick_first(instants, ["_k", "_d"], [Order.desc("_t")], ["_hit"])
-    lead_days = lrows.select("_k", "_d").distinct()
-    day_rows = lead_days.select("_k", "_d", F.lit(0).alias("_kind"),
-                                F.lit(None).cast(hit_type).alias("_hit")).unionByName(
+    days = points.select("_k", "_d").distinct().select(
+        "_k", "_d", F.lit(0).alias("_kind"), empty).unionByName(
         day_last.select("_k", "_d", F.lit(1).alias("_kind"), "_hit"))
     w_key = (Window.partitionBy("_k").orderBy("_d", "_kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (day_rows.withColumn("_seen", F.last("_hit", ignorenulls=True).over(w_key))
-               .where(F.col("_kind") == 0).select("_k", "_d", F.col("_seen").alias("_before")))
+    earlier = (days.withColumn("_before", F.last("_hit", ignorenulls=True).over(w_key))
+               .where(F.col("_kind") == 0).select("_k", "_d", "_before"))
 
-    found = (lrows.withColumn("_id", F.col("_id").cast("string"))
-             .join(same_day, "_id", "left").join(earlier, ["_k", "_d"], "left")
-             .select("_id", F.coalesce("_same", "_before").alias("_hit")))
-    ids = left.select(F.col(left_id), F.col(left_id).cast("string").alias("_id"))
-    return ids.join(found, "_id", "left").select(
-        left_id, F.col("_hit._rt").alias("matched_time"),
-        *[F.col(f"_hit.{p}").alias(p) for p in payload])
+    found = same_day.join(earlier, ["_k", "_d"]).select(
+        "_k", "_t", F.coalesce("_same", "_before").alias("_hit"))
+    return (left.select(left_id, F.col(key).alias("_k"), F.col(left_time).alias("_t"))
+            .join(found, ["_k", "_t"], "left")
+            .select(left_id, F.col("_hit._rt").alias("matched_time"),
+                    *[F.col(f"_hit.{p}").alias(p) for p in payload]))

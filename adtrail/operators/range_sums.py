@@ -5,8 +5,7 @@ the same key whose time is at or before (or at or after) the point's time.
 As with pair counting, the sum is split by calendar day so that no window or
 join ever holds one key's full history:
 
-* other days: per (key, day) event totals joined to the distinct (key, day)
-  of the points with a day comparison -- at most days x days rows per key;
+* other days: events are totalled per (key, day) and summed up along the key's days;
 * same day: events and point instants of one (key, day) merged in time order
   with a running sum.
 """
@@ -30,20 +29,18 @@ def range_sums(points: DataFrame, events: DataFrame, key: str, point_time: str,
     ev = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).groupBy(
         F.col(key).alias("_k"), F.col(event_time).alias("_t")).agg(F.sum(w).alias("_w"))
     ev = ev.withColumn("_d", F.col("_t").cast("date"))
-    ev_day = ev.groupBy("_k", "_d").agg(F.sum("_w").alias("_wd"))
 
     pts = points.withColumn("_k", F.col(key)).withColumn("_t", F.col(point_time)) \
         .withColumn("_d", F.col(point_time).cast("date"))
-    pday = pts.where(F.col("_k").isNotNull() & F.col("_d").isNotNull()).select("_k", "_d").distinct()
-    eday = ev_day.withColumnRenamed("_d", "_ed")
-    other_day = eday["_ed"] > pday["_d"] if after else eday["_ed"] < pday["_d"]
-    other = pday.join(eday, (pday["_k"] == eday["_k"]) & other_day).groupBy(
-        pday["_k"], pday["_d"]).agg(F.sum("_wd").alias("_other"))
-
     inst = pts.where(F.col("_k").isNotNull() & F.col("_t").isNotNull()).select(
         "_k", "_d", "_t").distinct()
     timeline = ev.select("_k", "_d", "_t", "_w", F.lit(0).alias("_kind")).unionByName(
         inst.select("_k", "_d", "_t", F.lit(0.0).alias("_w"), F.lit(1).alias("_kind")))
+    days = timeline.groupBy("_k", "_d").agg(F.sum("_w").alias("_wd"), F.max("_kind").alias("_kind"))
+    passed = (Window.partitionBy("_k").orderBy(F.desc("_d") if after else F.asc("_d"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    other = days.withColumn("_other", F.sum("_wd").over(passed)).where(
+        F.col("_kind") == 1).select("_k", "_d", "_other")
     order = [F.desc("_t") if after else F.asc("_t"), F.asc("_kind")]
     win = (Window.partitionBy("_k", "_d").orderBy(*order)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -7,6 +7,8 @@ Modules:
 * ``marts``: funnel, per-platform daily spend and the campaign cost mart.
 * ``reports``: the marketing dashboard's tables built on the marts.
 * ``analysis``: period, campaign, cohort and timing analyses.
+* ``stored_marts``: both marts as stored tables that reports read.
+* ``journeys``: landing pages, return visits and channel paths.
 * ``traffic``: visit and visitor statistics straight from the visit log.
 * ``quality``: data-quality checks and explanations of what the marts drop.
 * ``approximate``: sketch-based estimates for very large inputs.

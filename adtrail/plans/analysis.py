@@ -7,6 +7,9 @@ returned as day-to-second intervals.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from adtrail.functions.expressions import (
 from adtrail.operators.joins import join_null_safe
 from adtrail.operators.percentiles import discrete_percentiles
 from adtrail.operators.ranking import Order, pick_first
-from adtrail.plans.sql_common import ATTR_CTE, MART_CTE, PURCHASE, rank_sql, round_ratio_sql
+from adtrail.plans.sql_common import (
+    ATTR_CTE, FUNNEL_CTE, MART_CTE, PURCHASE, attribution_cte, rank_sql, round_ratio_sql)
 from adtrail.schemas import UTM
 from adtrail.session import materialize
 
@@ -270,3 +274,85 @@ SELECT date_trunc('month', created_at) :: DATE AS created_month, count(*) AS lea
        CAST(coalesce(sum(amount) FILTER (WHERE pu), 0) AS BIGINT) AS revenue,
        CAST(coalesce(sum(amount) FILTER (WHERE pu AND cr), 0) AS BIGINT) AS credited_revenue
 FROM c GROUP BY 1"""
+
+
+def attribution_model_comparison(last_click: DataFrame, first_click: DataFrame,
+                                 lead_touch: DataFrame, linear: DataFrame) -> DataFrame:
+    """Each source's revenue under four attribution models, side by side.
+
+    The arguments are the results of the functions of ``attribution`` with these names.
+    """
+    revenue = F.when(is_purchase(), F.col("amount"))
+    credited = {
+        "last_click_revenue": last_click.where(is_purchase()).select("utm_source", revenue),
+        "first_click_revenue": first_click.where(is_purchase()).select("utm_source", revenue),
+        "lead_touch_revenue": lead_touch.where(
+            F.col("is_purchase") & F.col("visit_date").isNotNull()).select("utm_source", "amount"),
+        "linear_revenue": linear.select("utm_source", "credited_revenue"),
+    }
+    models = [rows.toDF("utm_source", model) for model, rows in credited.items()]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), models)
+    zero = {m: F.lit(0).cast("double" if m == "linear_revenue" else "long") for m in credited}
+    return every.groupBy("utm_source").agg(
+        *[F.coalesce(F.sum(m), zero[m]).alias(m) for m in credited])
+
+
+def closed_month_restatement(then: DataFrame, now: DataFrame, month: date) -> DataFrame:
+    """A month's campaign funnel as it stood when the month closed, and as it stands now.
+
+    ``then`` and ``now`` are two versions of ``marts.campaign_funnel``.  A version without
+    a campaign day counts 0 there and has no revenue.
+    """
+    figures = {"visitors": "visitors_count", "leads": "leads_count",
+               "purchases": "purchases_count", "revenue": "revenue"}
+    keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
+    versions = [df.select(*keys, *[F.col(c).alias(f"{name}_{v}") for name, c in figures.items()])
+                for v, df in (("then", then), ("now", now))]
+    zero = F.lit(0).cast("long")
+    both = versions[0].unionByName(versions[1], allowMissingColumns=True).where(
+        F.trunc("visit_date", "month") == F.lit(month))
+    sums = [(f"{name}_{v}", F.sum(f"{name}_{v}")) for name in figures for v in ("then", "now")]
+    return both.groupBy(*keys).agg(*[
+        (s if c.startswith("revenue") else F.coalesce(s, zero)).alias(c) for c, s in sums])
+
+
+ATTRIBUTION_MODEL_COMPARISON_SQL = (
+    "WITH " + attribution_cte("last_click", "visit_date DESC NULLS FIRST") + ",\n"
+    + attribution_cte("first_click", "visit_date ASC NULLS LAST") + f""",
+p AS (SELECT DISTINCT * FROM leads WHERE {PURCHASE}),
+touch AS (SELECT p.lead_id, p.amount, s.source,
+                 row_number() OVER (PARTITION BY p.lead_id ORDER BY s.visit_date DESC,
+                     s.source NULLS LAST, s.medium NULLS LAST, s.campaign NULLS LAST) AS rn,
+                 count(*) OVER (PARTITION BY p.lead_id) AS k
+          FROM p JOIN sessions AS s ON s.visitor_id = p.visitor_id AND s.visit_date <= p.created_at
+          WHERE s.medium IS NOT NULL AND s.medium <> 'organic'),
+every AS (
+    SELECT utm_source, amount AS a, 0 AS b, 0 AS c, 0.0::DOUBLE AS d FROM last_click WHERE {PURCHASE}
+    UNION ALL SELECT utm_source, 0, amount, 0, 0 FROM first_click WHERE {PURCHASE}
+    UNION ALL SELECT source, 0, 0, amount, 0 FROM touch WHERE rn = 1
+    UNION ALL SELECT source, 0, 0, 0, amount / k FROM touch WHERE amount IS NOT NULL)
+SELECT utm_source, CAST(coalesce(sum(a), 0) AS BIGINT) AS last_click_revenue,
+       CAST(coalesce(sum(b), 0) AS BIGINT) AS first_click_revenue,
+       CAST(coalesce(sum(c), 0) AS BIGINT) AS lead_touch_revenue,
+       coalesce(sum(d), 0) AS linear_revenue
+FROM every GROUP BY utm_source""")
+
+_FUNNEL_THEN = FUNNEL_CTE.replace(
+    "FROM sessions", "FROM (SELECT * FROM sessions WHERE visit_date < TIMESTAMP '2023-07-01')").replace(
+    "JOIN leads", "JOIN (SELECT * FROM leads WHERE created_at < TIMESTAMP '2023-07-01')").replace(
+    "attr", "attr_then").replace("funnel", "funnel_then")
+CLOSED_MONTH_RESTATEMENT_SQL = "WITH " + FUNNEL_CTE + ",\n" + _FUNNEL_THEN + """
+SELECT coalesce(t.visit_date, n.visit_date) AS visit_date,
+       coalesce(t.utm_source, n.utm_source) AS utm_source,
+       coalesce(t.utm_medium, n.utm_medium) AS utm_medium,
+       coalesce(t.utm_campaign, n.utm_campaign) AS utm_campaign,
+       coalesce(t.visitors_count, 0) AS visitors_then, coalesce(n.visitors_count, 0) AS visitors_now,
+       coalesce(t.leads_count, 0) AS leads_then, coalesce(n.leads_count, 0) AS leads_now,
+       coalesce(t.purchases_count, 0) AS purchases_then,
+       coalesce(n.purchases_count, 0) AS purchases_now,
+       t.revenue AS revenue_then, n.revenue AS revenue_now
+FROM funnel_then AS t FULL JOIN funnel AS n
+  ON t.visit_date = n.visit_date AND t.utm_source IS NOT DISTINCT FROM n.utm_source
+ AND t.utm_medium IS NOT DISTINCT FROM n.utm_medium
+ AND t.utm_campaign IS NOT DISTINCT FROM n.utm_campaign
+WHERE date_trunc('month', coalesce(t.visit_date, n.visit_date)) = DATE '2023-06-01'"""

@@ -1,10 +1,9 @@
 """Sketch-based estimates for inputs too large for exact distinct counts.
 
-Distinct visitors use HyperLogLog sketches (``hll_sketch_agg``), which merge
-across map tasks and stay a few kilobytes per group however many visitors a
-group has.  At lgConfigK 14 the relative standard error is about 0.8%, so the
-5% bound holds with a wide margin, and small groups are counted exactly while
-the sketch is still in its list mode.  Percentiles use Spark's
+Distinct visitors use theta sketches (``theta_sketch_agg``), which merge across
+map tasks and hold at most a fixed number of hashes per group.  A group with fewer
+visitors than that is counted exactly; with 2^13 hashes the relative standard error
+of larger ones is about 1.1%, so the 5% bound holds with a wide margin.  Percentiles use Spark's
 Greenwald-Khanna ``percentile_approx`` with accuracy 10 000, a rank error of
 at most 0.01% of the group, and always return an observed value.
 """
@@ -17,14 +16,14 @@ from pyspark.sql import functions as F
 from adtrail.functions.expressions import (
     day, is_paid, is_purchase, micros_between, micros_to_interval, month_start)
 
-HLL_LG_K = 14
+SKETCH_LG_HASHES = 13
 PERCENTILE_ACCURACY = 10000
 # A campaign is a heavy hitter of paid traffic from this share of paid visits up.
 HEAVY_HITTER_SHARE = 0.01
 
 
 def _distinct_estimate(c) -> F.Column:
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)), F.lit(0)) \
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_LG_HASHES)), F.lit(0)) \
         .cast("double")
 
 

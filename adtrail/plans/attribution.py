@@ -7,10 +7,9 @@ per lead: a paid visit after a lead wins and that lead drops out, while later
 organic visits change nothing.
 
 Plan shape: paid visits are reduced to one row per visitor with a partial
-aggregate (``pick_first``), joined to the visitor's leads on ``visitor_id``
-with the time test as a residual condition, reduced again to the first lead
-per visitor and joined back.  All three steps are keyed by ``visitor_id``, so
-the aggregate's hash partitioning is reused by the joins.
+aggregate (``pick_first``).  Leads are reduced to the first per visitor and day
+before they meet the visit; only those of the visit's own day are compared one
+by one.  A last partial aggregate keeps the first lead per visitor.
 """
 
 from __future__ import annotations
@@ -54,22 +53,25 @@ def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
     ``visits`` has one row per visitor (NULL included).  Leads match on equal
     non-NULL ``visitor_id`` and ``created_at >= visit_date``; the earliest wins.
 
-    Each visit enters once with empty lead columns and once per eligible lead
-    (an inner join, whose skewed partitions adaptive execution can split on
-    either side); one partial aggregate then keeps, per visitor, the first
-    lead with empty columns sorting last.  Both branches read the same
-    aggregated visits, so their shuffle is computed once and reused.
+    A visitor may hold a tenth of all leads.  For days after the visit, the
+    visitor's first lead of each day is enough, so leads are reduced to those by
+    a partial aggregate before the join.  Leads of the visit's own day join on
+    visitor and day.  Visits without a lead stay, with empty lead columns, which
+    sort last when the first lead is kept.
     """
-    known = visits.where(F.col("visitor_id").isNotNull())
-    lead = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id", *LEAD_COLUMNS)
-    matched = known.join(
-        lead, (known["visitor_id"] == lead["visitor_id"])
-        & (lead["created_at"] >= known["visit_date"])
-    ).select(known["*"], *[lead[c] for c in LEAD_COLUMNS])
-    unmatched = known.select("*", *[F.lit(None).cast(leads.schema[c].dataType).alias(c)
-                                    for c in LEAD_COLUMNS])
+    known = visits.where(F.col("visitor_id").isNotNull()).withColumn(
+        "_visit_day", F.col("visit_date").cast("date"))
+    lead = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("visitor_id").alias("_lead_visitor"), F.col("created_at").cast("date").alias("_day"),
+        *LEAD_COLUMNS)
+    first_of_day = pick_first(lead, ["_lead_visitor", "_day"], LEAD_ORDER, LEAD_COLUMNS)
+    same_visitor = F.col("visitor_id") == F.col("_lead_visitor")
+    later_days = known.join(first_of_day, same_visitor & (F.col("_day") > F.col("_visit_day")),
+                            "left")
+    same_day = known.join(lead, same_visitor & (F.col("_day") == F.col("_visit_day"))
+                          & (F.col("created_at") >= F.col("visit_date")))
     visit_columns = [c for c in visits.columns if c != "visitor_id"]
-    credited = pick_first(matched.unionByName(unmatched), ["visitor_id"], LEAD_ORDER,
+    credited = pick_first(later_days.unionByName(same_day), ["visitor_id"], LEAD_ORDER,
                           [*LEAD_COLUMNS, *visit_columns])
     no_id = visits.where(F.col("visitor_id").isNull()).select(
         "*", *[F.lit(None).cast(leads.schema[c].dataType).alias(c) for c in LEAD_COLUMNS])
@@ -113,6 +115,12 @@ def top_paid_clicks(attr: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), *ATTRIBUTION_COLUMNS)
 
 
+def one_row_per_lead(leads: DataFrame) -> DataFrame:
+    """One row per distinct lead_id: repeated rows count once."""
+    columns = ["visitor_id", "created_at", "amount", "closing_reason", "status_id"]
+    return pick_first(leads, ["lead_id"], [Order.asc(c) for c in columns], columns)
+
+
 def lead_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Per-lead attribution: each lead credited to the latest paid visit at or before it.
 
@@ -120,11 +128,7 @@ def lead_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     touch is found with an as-of lookup by visitor, which never forms the
     visit-lead pairs of a visitor; only visits of visitors with a lead enter it.
     """
-    per_lead = pick_first(leads, ["lead_id"],
-                          [Order.asc("visitor_id"), Order.asc("created_at"), Order.asc("amount"),
-                           Order.asc("closing_reason"), Order.asc("status_id")],
-                          ["visitor_id", "created_at", "amount", "closing_reason", "status_id"])
-    per_lead = materialize(per_lead)
+    per_lead = materialize(one_row_per_lead(leads))
     lead_visits = paid_visits(sessions).join(
         per_lead.select("visitor_id").distinct(), "visitor_id", "left_semi")
     touch = asof_latest(per_lead, lead_visits, key="visitor_id", left_id="lead_id",

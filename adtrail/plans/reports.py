@@ -154,7 +154,9 @@ def purchase_leads(leads: DataFrame) -> DataFrame:
 
 def purchases_after_visit(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """One row: visit-purchase pairs with the lead created at or after the visit."""
-    return count_pairs_at_or_after(sessions, purchase_leads(leads), "visitor_id",
+    purchases = purchase_leads(leads)
+    visits = sessions.join(purchases.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    return count_pairs_at_or_after(visits, purchases, "visitor_id",
                                    "visit_date", "created_at").select(
         F.col("pairs").alias("purchases_count"))
 

@@ -40,17 +40,37 @@ def build_session(master: str | None = None, app_name: str = "adtrail",
     return spark
 
 
+def located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system that holds it."""
+    system, hpath = located(spark, path)
+    return system.exists(hpath)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all parent folders."""
+    system, hpath = located(spark, path)
+    return system.makeQualified(hpath).toString()
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Return a path below the cluster's shared checkpoint folder.
 
     The folder is the session's ``spark.checkpoint.dir`` setting itself, not
     the per-application subfolder Spark creates inside it, so state written by
-    one run is found again by the next.  When the session names none, the
-    session's warehouse folder -- the shared location where its tables live --
-    hosts a ``_checkpoints`` folder instead.
+    one run is found again by the next.  A local session that names none uses
+    a ``_checkpoints`` folder in its warehouse folder; on a cluster the setting
+    is required, since other machines may not see that folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     root = root.rstrip("/")
     if root.startswith("file:"):

@@ -1,10 +1,9 @@
 """Typed loads of raw input files into the tables the marts read.
 
-Each load checks the declared schema from the files' footers before any row
-is read or written, so a mismatch fails the job with nothing written.  Rows
-are copied unchanged: repeats, NULLs and the exact bytes of text stay.  The
-output folder is replaced through Spark's overwrite commit, so a rerun
-replaces an earlier run's output.
+Each load checks the declared schema in every file's footer before any row is
+read or written, so a mismatch fails the job with nothing written.  Rows are
+copied unchanged: repeats, NULLs and the exact bytes of text stay.  A rerun
+replaces an earlier run's output, which stays until the new rows are complete.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail import schemas
-from adtrail.sources.tables import read_table
+from adtrail.sources.stored import replace_table
+from adtrail.sources.tables import check_files, read_table
 
 
 def _load(spark: SparkSession, source: str, target: str, declared, name: str) -> DataFrame:
-    typed = read_table(spark, source, declared, name)
-    typed.write.mode("overwrite").parquet(target)
-    return spark.read.schema(declared).parquet(target)
+    check_files(spark, source, declared, name)
+    return replace_table(read_table(spark, source, declared, name), target)
 
 
 def ingest_sessions(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -40,11 +39,12 @@ def ingest_ad_spend(spark: SparkSession, sources: list[tuple[str, str]], target:
     ``sources`` lists (platform name, path).  Every schema is checked before
     anything is written; records are kept as they are, nothing is summed.
     """
+    for platform, path in sources:
+        check_files(spark, path, schemas.AD_SPEND, platform)
     typed = [read_table(spark, path, schemas.AD_SPEND, platform).select(
         F.lit(platform).alias("platform"), *schemas.AD_SPEND.fieldNames())
         for platform, path in sources]
-    reduce(lambda a, b: a.unionByName(b), typed).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(reduce(lambda a, b: a.unionByName(b), typed), target)
 
 
 INGEST_SESSIONS_SQL = """

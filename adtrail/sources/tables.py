@@ -9,12 +9,15 @@ in declared order, so later column pruning reaches the Parquet reader.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adtrail import schemas
+from adtrail.session import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -38,10 +41,10 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
 
 def table_path(data_dir: str, name: str) -> str:
     """Locate table ``name`` in ``data_dir`` as ``name.parquet`` or ``name/``."""
-    candidate = os.path.join(data_dir, f"{name}.parquet")
-    if data_dir.startswith(("s3", "gs:", "hdfs:", "abfs")) or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+    folder = os.path.join(data_dir, name)
+    if path_exists(SparkSession.active(), folder):
+        return folder
+    return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, path: str, declared: T.StructType,
@@ -52,24 +55,35 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType,
     return df.select(*[field.name for field in declared.fields])
 
 
+def check_files(spark: SparkSession, path: str, declared: T.StructType, name: str) -> None:
+    """Check the schema of every file of a Parquet dataset, not only of one.
+
+    Files are opened a few at a time through Spark, which reads nothing but their footers.
+    """
+    files = [unquote(file) for file in spark.read.parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(schema, declared, f"{name} ({file})")
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The four raw inputs of the workload as typed DataFrames."""
+    """Raw inputs of the workload as typed DataFrames; those not asked for are None."""
 
-    sessions: DataFrame
-    leads: DataFrame
-    vk_ads: DataFrame
-    ya_ads: DataFrame
+    sessions: DataFrame | None = None
+    leads: DataFrame | None = None
+    vk_ads: DataFrame | None = None
+    ya_ads: DataFrame | None = None
 
     def spend_tables(self) -> list[tuple[str, DataFrame]]:
         """Spend tables in precedence order: the first platform's total wins."""
         return [("vk_ads", self.vk_ads), ("ya_ads", self.ya_ads)]
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Scan ``sessions``, ``leads``, ``vk_ads`` and ``ya_ads`` from ``data_dir``."""
+def load_inputs(spark: SparkSession, data_dir: str, *names: str) -> Inputs:
+    """Scan the named inputs from ``data_dir``, or all four when none is named."""
     tables = {
-        name: read_table(spark, table_path(data_dir, name), schema, name)
-        for name, schema in schemas.INPUT_SCHEMAS.items()
+        name: read_table(spark, table_path(data_dir, name), schemas.INPUT_SCHEMAS[name], name)
+        for name in names or schemas.INPUT_SCHEMAS
     }
     return Inputs(**tables)

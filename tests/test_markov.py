@@ -14,12 +14,15 @@ from tests.conftest import data_root
 
 
 def brute_force_counts(sessions_rows, leads_rows):
-    buyers = {r.visitor_id for r in leads_rows
-              if r.visitor_id is not None and (r.closing_reason == "Успешная продажа"
-                                               or r.status_id == 142)}
+    bought = {}
+    for r in leads_rows:
+        if r.visitor_id is not None and r.created_at is not None and (
+                r.closing_reason == "Успешная продажа" or r.status_id == 142):
+            bought[r.visitor_id] = min(r.created_at, bought.get(r.visitor_id, r.created_at))
     paths = {}
     for r in sessions_rows:
-        if r.visitor_id is None or r.visit_date is None:
+        if (r.visitor_id is None or r.visit_date is None
+                or r.visit_date > bought.get(r.visitor_id, r.visit_date)):
             continue
         if r.medium is not None and r.medium != "organic":
             label = r.source if r.source is not None else "(no source)"
@@ -31,7 +34,7 @@ def brute_force_counts(sessions_rows, leads_rows):
     counts = {}
     for visitor, touches in paths.items():
         states = [markov.START] + [label for _, label in sorted(touches)]
-        states.append(markov.CONVERSION if visitor in buyers else markov.NULL)
+        states.append(markov.CONVERSION if visitor in bought else markov.NULL)
         for a, b in zip(states, states[1:]):
             if a != b:
                 counts[(a, b)] = counts.get((a, b), 0) + 1
@@ -44,10 +47,25 @@ def test_transition_counts_match_explicit_paths(spark, source):
         inp = fixture_data.inputs(spark)
     else:
         inp = load_inputs(spark, os.path.join(data_root(), "odd"))
-    got = {(r.src, r.dst): r.n for r in markov.transition_counts(inp.sessions, inp.leads).collect()}
+    got = {(r.src, r.dst): r.n for r in markov.transition_counts(
+        markov.path_touches(inp.sessions, inp.leads)).collect()}
     assert got == brute_force_counts(inp.sessions.collect(), inp.leads.collect())
 
 
+def test_removal_effects_by_hand():
+    """Paths a-b-sale, a-nothing, b-nothing and c-sale.
+
+    From start, half the paths go to a, a quarter each to b and c; a leads to b half the
+    time, b to a sale half the time and c always: 1/8 + 1/8 + 1/4 = 1/2 convert.  Without a
+    3/8 remain, without b 1/4 and without c 1/4.
+    """
+    start, sale, none = markov.START, markov.CONVERSION, markov.NULL
+    effects = markov.removal_effects({
+        (start, "a"): 2, (start, "b"): 1, (start, "c"): 1, ("a", "b"): 1, ("a", none): 1,
+        ("b", sale): 1, ("b", none): 1, ("c", sale): 1})
+    assert effects == pytest.approx({"a": 0.25, "b": 0.5, "c": 0.5})
+
+
 def test_removal_effects_on_fixture(spark):
     inp = fixture_data.inputs(spark)
     out = {r.channel: r for r in markov.markov_channel_attribution(

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from adtrail import jobs, schemas
-from adtrail.plans import attribution, dashboard, marts
+from adtrail.plans import attribution, dashboard, marts, reports
 from adtrail.sources import export, ingest, load_inputs
+from adtrail.sources.stored import open_table
 from adtrail.sources.tables import SchemaMismatch
-from tests.helpers import assert_same, spark_rows
+from tests.helpers import assert_same, duck_rows, spark_rows
 
 
 def test_ingest_keeps_every_row(spark, odd_dir, scratch_dir):
@@ -55,6 +57,42 @@ def test_ingest_refuses_missing_column(spark, scratch_dir):
         ingest.ingest_sessions(spark, bad, os.path.join(scratch_dir, "out"))
 
 
+@pytest.mark.parametrize("bad", ["amount double", "other bigint"])
+@pytest.mark.parametrize("position", [0, 1])
+def test_one_bad_file_keeps_the_earlier_table(spark, odd_dir, scratch_dir, bad, position):
+    """A file without ``amount`` or with another type, before or after a good one."""
+    target = os.path.join(scratch_dir, "target")
+    good = spark.read.parquet(os.path.join(odd_dir, "leads.parquet"))
+    before = spark_rows(ingest.ingest_leads(spark, os.path.join(odd_dir, "leads.parquet"), target))
+    name, kind = bad.split()
+    frames = [good, good.withColumn("amount", F.col("amount").cast(kind)).withColumnRenamed(
+        "amount", name)]
+    files = os.path.join(scratch_dir, "files")
+    os.makedirs(files)
+    for number, frame in enumerate(frames if position else frames[::-1]):
+        frame.toPandas().to_parquet(os.path.join(files, f"{number}.parquet"),
+                                    coerce_timestamps="us")
+    with pytest.raises(SchemaMismatch):
+        ingest.ingest_leads(spark, files, target)
+    assert_same(spark_rows(open_table(spark, target)), before)
+
+
+def test_stored_marts_follow_their_inputs(spark, odd_dir, sf0001, scratch_dir):
+    """Reports read the stored mart, and a changed input file rebuilds it."""
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    for name in schemas.INPUT_SCHEMAS:
+        shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), data)
+    first = jobs.total_cost_and_revenue(spark, data)
+    assert not any("sessions" in file for file in first.inputFiles())
+    assert_same(spark_rows(first), duck_rows(reports.TOTAL_COST_AND_REVENUE_SQL, data))
+    stored = jobs.last_paid_click(spark, data).inputFiles()
+    assert jobs.last_paid_click(spark, data).inputFiles() == stored
+    shutil.copy(os.path.join(sf0001, "leads.parquet"), data)
+    assert_same(spark_rows(jobs.total_cost_and_revenue(spark, data)),
+                duck_rows(reports.TOTAL_COST_AND_REVENUE_SQL, data))
+
+
 def test_attribution_csv_round_trip(spark, odd_dir, scratch_dir):
     inp = load_inputs(spark, odd_dir)
     attr = attribution.last_paid_click(inp.sessions, inp.leads)
