@@ -83,11 +83,12 @@ def signatures(owner: np.ndarray, values: np.ndarray, n_texts: int,
     own = np.searchsorted(bands, sizes, "right") - 1
     # More than the expected share of parts in which one piece has all values of a set.
     hollow = 2.5 * PIECES * np.exp(-(1 - 1 / PIECES) * (100 + percent) / (100 - percent) / BAND)
+    # A set has signatures for its own band and for each that a larger similar set may be in.
+    reach = np.searchsorted(bands, sizes * 100 // percent, "right") - 1
     found = []
-    for band, takes in (
-            (own, own >= 0),
-            # A set near the top of its band may link with one of the next band.
-            (own + 1, sizes * 100 // percent >= bands[np.minimum(own + 1, len(bands) - 1)])):
+    for step in range(int((reach - own).max(initial=0)) + 1):
+        band = own + step
+        takes = (own >= 0) & (band <= reach)
         top = bands[np.minimum(band + 1, len(bands) - 1)] - 1
         differences = 2 * top * (100 - percent) // (100 + percent)
         least_parts = differences // 2 + 1
