@@ -1,7 +1,8 @@
 """Find passages of training documents that copy benchmark items, edited ones included.
 
-Each stretch of an item gives its rarest word triple as a seed.  Where a seed occurs in a
-document, Smith-Waterman alignment compares the item with the words around the place.
+Every word triple of an item is a seed.  Where a seed occurs in a document, Smith-Waterman
+alignment compares the item with the words around the place, unless these have too few of
+the item's words to reach the least score.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from adtrail.llm import hashing
 
 SEED_WORDS = 3
-STRETCH = 6
+# Pairs of a place in a document and a seed that are held at a time.
+HITS = 1 << 21
 # Benchmark text that one scan of the documents looks for; a larger benchmark takes more scans.
 BLOCK_BYTES = 8 << 20
 MATCH, OTHER = 2, -1
@@ -73,18 +75,12 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return score, score * _UNIT - best, end
 
 
-def _seeds(benchmark: list[np.ndarray], frequency: dict[int, int]) -> tuple[np.ndarray, ...]:
-    """Seed hashes with their item and position: the rarest triple of every stretch."""
-    rows = set()
-    for item, words in enumerate(benchmark):
-        grams = _grams(np.zeros(len(words), int), words)[0]
-        rarity = [(frequency.get(int(g), 0), k) for k, g in enumerate(grams)]
-        for k in range(max(1, len(grams) - STRETCH + 1) if len(grams) else 0):
-            at = min(rarity[k:k + STRETCH])[1]
-            rows.add((int(grams[at]), item, at))
-    rows = sorted(rows)
-    return (np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64),
-            np.array([r[2] for r in rows], np.int64))
+def _seeds(owner: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all word triples of the items, sorted, with their item and position."""
+    grams, inside = _grams(owner, words)
+    at = np.flatnonzero(inside)
+    at = at[np.argsort(grams[at], kind="stable")]
+    return grams[at], owner[at], at - np.searchsorted(owner, owner[at])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -94,7 +90,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     row and item: doc_id, item_id, score (alignment score over the score of an exact
     copy, at least ``min_score``), first_word and end_word (the passage's place among the
     document's words) and row_key (hash of doc_id and text).  Words are runs of letters
-    without case, so added marks don't hide a copy.
+    without case, so added marks don't hide a copy.  An edited copy is found if three words
+    in a row are left anywhere in it.
 
     Null or empty texts on either side match nothing, as do items under three words.
     Repeated rows each get their rows.  An empty table gives an empty result.
@@ -117,23 +114,8 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Data
     owner, words = hashing.letter_words(pa.array([r["text"] for r in rows], pa.string()))
     items = [words[owner == k] for k in range(len(rows))]
     ids = np.array([r["item_id"] for r in rows], object)
-    grams, inside = _grams(owner, words)
-    known = np.unique(grams[inside])
-    if not len(known):
-        known = np.zeros(1, np.uint64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, counts = _Lookup(known), np.zeros(len(known), np.int64)
-        for part in hashing.chunks(batches):
-            values, whole = _grams(*hashing.letter_words(part.column("text")))
-            counts += np.bincount(lookup(values[whole])[1], minlength=len(known))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(known[used].view(np.int64)), pa.array(counts[used])],
-                              names=["gram", "n"])
-
-    frequency = {r["gram"] % 2**64: r["n"] for r in docs.select("text").mapInArrow(
-        count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-    seeds, seed_item, seed_at = _seeds(items, frequency)
+    lengths = np.bincount(owner, minlength=len(rows))
+    seeds, seed_item, seed_at = _seeds(owner, words)
     columns = "doc_id long, item_id long, score double, first_word long, end_word long, row_key long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,20 +123,25 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Data
             return
         distinct, first, repeats = np.unique(seeds, return_index=True, return_counts=True)
         lookup = _Lookup(distinct)
+
+        def windows(owner: np.ndarray, at: np.ndarray, row: np.ndarray) -> np.ndarray:
+            """Item, text and window of each hit.  Hits of one copy lie on nearly one
+            diagonal; a window holds all near it."""
+            n = repeats[row]
+            seed = np.repeat(first[row], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            at = np.repeat(at, n)
+            item = seed_item[seed]
+            return np.unique(np.stack([item, owner[at], (at - seed_at[seed]) // lengths[item]]), axis=1)
+
         for part in hashing.chunks(batches):
             owner, words = hashing.letter_words(part.column("text"))
             values, whole = _grams(owner, words)
             at, row = lookup(np.where(whole, values, np.uint64(0)))
             at, row = at[whole[at]], row[whole[at]]
-            # A triple may be the seed of several items.
-            n = repeats[row]
-            seed = np.repeat(first[row], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = np.repeat(at, n)
-            item = seed_item[seed]
-            length = np.array([len(w) for w in items])[item]
-            # Hits of one copy lie on nearly one diagonal; a window holds all near it.
-            window = (at - seed_at[seed]) // length
-            places = np.unique(np.stack([item, owner[at], window]), axis=1)
+            # A triple may be in several items, so hits are paired with them bit by bit.
+            cuts = np.flatnonzero(np.diff(np.cumsum(repeats[row]) // HITS)) + 1
+            places = np.unique(np.concatenate([
+                windows(owner, *hits) for hits in zip(np.split(at, cuts), np.split(row, cuts))], 1), axis=1)
             text_start = np.searchsorted(owner, np.arange(part.num_rows))
             text_end = np.searchsorted(owner, np.arange(part.num_rows), "right")
             leaks = []
@@ -167,7 +154,11 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Data
                     index = start + np.arange(3 * size)
                     inside = (index >= text_start[doc, None]) & (index < text_end[doc, None])
                     view = np.where(inside, words[np.clip(index, 0, len(words) - 1)], np.uint64(0))
-                    score, first_word, end_word = align(items[k], view)
+                    able = np.isin(view, items[k]).sum(1) >= min_score * size
+                    if not able.any():
+                        continue
+                    doc, start = doc[able], start[able]
+                    score, first_word, end_word = align(items[k], view[able])
                     share = score / (MATCH * size)
                     shift = start[:, 0] - text_start[doc]
                     for j in np.flatnonzero(share >= min_score):
