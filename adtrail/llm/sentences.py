@@ -1,6 +1,6 @@
 """Remove runs of sentences that repeat anywhere in a collection, keeping the first copy.
 
-A window slides over the sentences of each document.  The hash of every window is joined
+Windows slide over the sentences of each document.  The hash of every window is joined
 with all others; sentences covered by a window that isn't the first of its kind go.
 """
 
@@ -55,12 +55,19 @@ def _windows(texts: pa.Array, size: int, least_words: int):
     last = np.searchsorted(word_start, ends)
     chain = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * hashing.powers(len(hashes) + 1)[0][:-1], out=chain[1:])
-    # A window is the shortest run of at least ``size`` sentences and ``least_words`` words.
-    begin = np.arange(len(starts))
-    stop = np.maximum(begin + size, np.searchsorted(last, first + least_words) + 1)
-    stop = np.where(last - first >= LONG_SENTENCE, begin + 1, stop)
+    # A window is the shortest run of at least ``size`` sentences and ``least_words`` words
+    # from a sentence on, or up to one.  Both kinds together cover any repeated passage whole.
+    each = np.arange(len(starts))
+    stop = np.maximum(each + size, np.searchsorted(last, first + least_words) + 1)
+    stop = np.where(last - first >= LONG_SENTENCE, each + 1, stop)
     fits = stop <= np.searchsorted(owner, owner, "right")
-    begin, stop = begin[fits], stop[fits]
+    begin = np.minimum(each + 1 - size, np.searchsorted(first, last - least_words, "right") - 1)
+    reaches = begin >= np.searchsorted(owner, owner)
+    begin, stop = np.unique(np.stack([np.append(each[fits], begin[reaches]),
+                                      np.append(stop[fits], each[reaches] + 1)]), axis=1)
+    # A run from a wordless sentence has the words of the one after it.
+    worded = last[begin] > first[begin]
+    begin, stop = begin[worded], stop[worded]
     value = hashing.range_hash(chain, first[begin], last[stop - 1])
     return (data, owner, starts, ends), (begin, stop, value)
 
