@@ -30,11 +30,11 @@ _INLINE = frozenset("a abbr b big br cite code del em font i img ins kbd label m
                     "span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BESIDE = frozenset("nav footer aside form button select dialog head menu".split())
-# Words in a class, id or role that mark a branch as something beside the article.
-_BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|"
-    r"newsletter|subscribe|popup|modal|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|"
-    r"disqus|related|share|social|widget|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Classes, ids and roles that mark a branch as something beside the article.
+_BESIDE_NAME = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|"
+                r"newsletter|subscribe|popup|modal|sidebar|menu|nav\w*|breadcrumbs?|"
+                r"footer|comments?|disqus|related|share|social|widget|complementary|contentinfo)")
+_BESIDE_NAMES = re.compile(rf"(?<!\S){_BESIDE_NAME}(?:[_-]+{_BESIDE_NAME})*(?!\S)", re.I)
 # Weight of what a branch says against how it is laid out, and the least importance kept.
 CONTENT_WEIGHT = 0.8
 LEAST_IMPORTANCE = 0.35
@@ -43,18 +43,22 @@ LEAST_IMPORTANCE = 0.35
 def read_blocks(page: str) -> list[tuple[str, bool, str]]:
     """The page's text blocks in order: branch, whether it is in an article, text.
 
-    Blocks of elements named as something beside the article are left out.
+    Blocks of elements named as something beside the article are left out, unless the
+    element is or holds the article: then its name only tells how the page is laid out.
     """
-    blocks: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, branch, in an article, left out
+    blocks: list[tuple[str, bool, str, tuple[int, ...]]] = []
+    # Tag, branch, in an article, left out, numbers of the named elements around.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
-    branch, inside, beside = "", False, False
+    outside = ("", False, False, ())
+    branch, inside, beside, named = outside
+    n_named, holders = 0, set()
 
     def close_block() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text and not beside:
-                blocks.append((branch, inside, text))
+                blocks.append((branch, inside, text, named))
             pieces.clear()
 
     for token in _TOKEN.finditer(page):
@@ -80,17 +84,21 @@ def read_blocks(page: str) -> list[tuple[str, bool, str]]:
             if stack and stack[-1][0] in ("p", "li", "td", "tr", "dd", "dt") and (
                     stack[-1][0] in (tag, "p")):
                 stack.pop()
-            _, branch, inside, beside = stack[-1] if stack else ("", "", False, False)
+            branch, inside, beside, named = stack[-1][1:] if stack else outside
             names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m)))
-            beside = (beside or tag in _BESIDE or (tag == "header" and not inside)
-                      or bool(names and tag != "body" and _BESIDE_NAMES.search(names)))
-            inside = inside or tag in ("article", "main")
+            beside = beside or tag in _BESIDE or (tag == "header" and not inside)
+            if tag in ("article", "main") and not inside:
+                holders.update(named)
+                inside = True
+            elif names and tag != "body" and _BESIDE_NAMES.search(names):
+                n_named += 1
+                named = (*named, n_named)
             if not re.fullmatch("p|li|h[1-6]|html|body", tag):
                 branch = f"{branch}>{tag}.{names}" if names else f"{branch}>{tag}"
-            stack.append((tag, branch, inside, beside))
-        _, branch, inside, beside = stack[-1] if stack else ("", "", False, False)
+            stack.append((tag, branch, inside, beside, named))
+        branch, inside, beside, named = stack[-1][1:] if stack else outside
     close_block()
-    return blocks
+    return [block[:3] for block in blocks if holders.issuperset(block[3])]
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
