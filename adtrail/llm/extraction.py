@@ -2,15 +2,16 @@
 
 The pages of a host are merged by the structure of their elements.  A branch whose layout
 and content are the same on most pages is template; one that differs from page to page is
-content.  Branches of low importance are removed from each page, as are those whose tag or
-class says that they are menus, notices, adverts, forms, comments and the like.
+content; standing in an article or main element speaks for a branch too.  Branches of low
+importance are removed from each page, as are those whose tag or class says that they are
+menus, notices, adverts, forms, comments and the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ _BESIDE_NAME = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|
 _BESIDE_NAMES = re.compile(rf"(?<!\S){_BESIDE_NAME}(?:[_-]+{_BESIDE_NAME})*(?!\S)", re.I)
 # Weight of what a branch says against how it is laid out, and the least importance kept.
 CONTENT_WEIGHT = 0.8
+# What an article or main element adds to the importance of the branches in it.
+ARTICLE_WEIGHT = 0.25
 LEAST_IMPORTANCE = 0.35
 
 
@@ -101,54 +104,69 @@ def read_blocks(page: str) -> list[tuple[str, bool, str]]:
     return [block[:3] for block in blocks if holders.issuperset(block[3])]
 
 
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def low_branches(pages: DataFrame) -> DataFrame:
     """Branches of low importance in each host's style tree: (host, branches).
 
     ``pages`` has host and html.  For every branch, the entropy of its layouts over the
     host's pages and the spread of each of its texts are computed from counts; a text on
     one page alone tells most, one on all pages nothing.  Hosts with a single page have no
-    statistics.
+    statistics and no row.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each page's branches: number of texts, then the hash of each distinct text."""
         for part in hashing.chunks(batches, "html", 16 << 20):
-            counts: Counter = Counter()
+            rows = []
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                branches: dict[str, list[str]] = {}
+                branches: dict[tuple[str, bool], list[int]] = {}
                 for branch, inside, text in read_blocks(page or ""):
-                    if not inside:
-                        branches.setdefault(branch, []).append(text)
-                for branch, texts in branches.items():
-                    counts[host, branch, f"{len(texts)}", True] += 1
-                    for text in set(texts):
-                        counts[host, branch, text, False] += 1
-            rows = list(counts)
-            yield pa.record_batch([
-                *(pa.array([r[k] for r in rows], t) for k, t in
-                  enumerate((pa.string(), pa.string(), pa.string(), pa.bool_()))),
-                pa.array(list(counts.values()), pa.int64())],
-                names=["host", "branch", "feature", "layout", "n"])
+                    branches.setdefault((branch, inside), []).append(_number(text))
+                number = _number(repr(branches))
+                rows += [(host, number, *branch, [len(texts), *set(texts)])
+                         for branch, texts in branches.items()]
+            yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(
+                (pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.list_(pa.int64())))],
+                names=["host", "page", "branch", "inside", "features"])
 
     counted = (pages.select("host", "html").where("host IS NOT NULL").mapInArrow(
-        features, "host string, branch string, feature string, layout boolean, n long")
-        .groupBy("host", "branch", "layout", F.xxhash64("feature").alias("feature"))
-        .agg(F.sum("n").alias("n")))
-    branches = counted.groupBy("host", "branch").agg(
+        features, "host string, page long, branch string, inside boolean, features array<long>")
+        .select("host", "branch", "inside", F.posexplode("features").alias("nth", "feature"))
+        .groupBy("host", "branch", "inside", (F.col("nth") == 0).alias("layout"), "feature")
+        .agg(F.count("*").alias("n")))
+    branches = counted.groupBy("host", "branch", "inside").agg(
         F.sum(F.when(F.col("layout"), F.col("n"))).alias("pages"),
         F.sum(F.when(F.col("layout"), F.col("n") * F.log("n"))).alias("layouts"),
         F.avg(F.when(~F.col("layout"), F.log("n"))).alias("spread")).where("pages > 1")
     log_pages = F.log("pages")
     layout = 1 - F.col("layouts") / F.col("pages") / log_pages
     content = 1 - F.col("spread") / log_pages
-    importance = (1 - CONTENT_WEIGHT) * layout + CONTENT_WEIGHT * content
-    return branches.where(importance < LEAST_IMPORTANCE).groupBy("host").agg(
-        F.collect_set("branch").alias("branches"))
+    importance = ((1 - CONTENT_WEIGHT) * layout + CONTENT_WEIGHT * content
+                  + F.when(F.col("inside"), ARTICLE_WEIGHT).otherwise(0.0))
+    return branches.groupBy("host").agg(
+        F.collect_set(F.when(importance < LEAST_IMPORTANCE, F.col("branch"))).alias("branches"))
+
+
+def main_blocks(blocks: list[tuple[str, bool, str]], low: list[str] | None) -> list[str]:
+    """Texts of a page's important blocks; ``low`` is None for a host without statistics.
+
+    Where the style tree tells no block of the page from another, an article or main
+    element decides if it holds most of the text.
+    """
+    kept = [text for branch, _, text in blocks if branch not in low] if low is not None else []
+    if kept:
+        return kept
+    texts = [text for _, _, text in blocks]
+    article = [text for _, inside, text in blocks if inside]
+    return article if 2 * sum(map(len, article)) > sum(map(len, texts)) else texts
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return ``pages`` (page_id, url, html) with the main text of each: text and n_chars.
 
-    A page with article or main elements gives their blocks, any other page the blocks of
-    all important branches.  Character references are decoded, white space within a block
+    A page gives the blocks of all its important branches.  Character references are decoded, white space within a block
     becomes one space, and blocks are joined by a line feed.  A null or empty page, or one
     without main text, gives an empty text; a null url only means no host statistics.
     """
@@ -160,11 +178,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for part in hashing.chunks(batches, "html", 16 << 20):
             texts = []
             for page, low in zip(part.column("html").to_pylist(), part.column("branches").to_pylist()):
-                blocks = read_blocks(page or "")
-                article = [text for _, inside, text in blocks if inside]
-                low = set(low or ())
-                texts.append("\n".join(article or [
-                    text for branch, _, text in blocks if branch not in low]))
+                texts.append("\n".join(main_blocks(read_blocks(page or ""), low)))
             yield pa.record_batch([part.column("page_id"), part.column("url"),
                                    pa.array(texts, pa.string()),
                                    pa.array([len(t) for t in texts], pa.int64())],

@@ -17,3 +17,18 @@ from adtrail.llm.extraction import extract_main_text, read_blocks
 ])
 def test_names_of_layout_keep_the_article(page):
     assert [text for _, _, text in read_blocks(page)] == ["story"]
+
+
+def page_texts(spark, pages):
+    rows = [(k, f"http://{host}/{k}", page) for k, (host, page) in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_teasers_in_articles_do_not_replace_the_text(spark):
+    page = ("<div class='top'>Our site</div><div class='text'>story {0} told at length</div>"
+            "<main><div class='more'><p>read this too</div></main>")
+    alone = "<div>a story told at length</div><article>read more</article>"
+    found = page_texts(spark, [*(("a.b", page.format(k)) for k in range(8)), ("c.d", alone)])
+    assert found == [*(f"story {k} told at length" for k in range(8)),
+                     "a story told at length\nread more"]
