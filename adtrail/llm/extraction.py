@@ -113,8 +113,9 @@ def low_branches(pages: DataFrame) -> DataFrame:
 
     ``pages`` has host and html.  For every branch, the entropy of its layouts over the
     host's pages and the spread of each of its texts are computed from counts; a text on
-    one page alone tells most, one on all pages nothing.  Hosts with a single page have no
-    statistics and no row.
+    one page alone tells most, one on all pages nothing.  Pages with the same blocks count
+    once, so copies don't make an article look like template.  Hosts with a single page have
+    no statistics and no row.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each page's branches: number of texts, then the hash of each distinct text."""
@@ -133,6 +134,7 @@ def low_branches(pages: DataFrame) -> DataFrame:
 
     counted = (pages.select("host", "html").where("host IS NOT NULL").mapInArrow(
         features, "host string, page long, branch string, inside boolean, features array<long>")
+        .dropDuplicates(["host", "page", "branch", "inside"])
         .select("host", "branch", "inside", F.posexplode("features").alias("nth", "feature"))
         .groupBy("host", "branch", "inside", (F.col("nth") == 0).alias("layout"), "feature")
         .agg(F.count("*").alias("n")))

@@ -32,3 +32,10 @@ def test_teasers_in_articles_do_not_replace_the_text(spark):
     found = page_texts(spark, [*(("a.b", page.format(k)) for k in range(8)), ("c.d", alone)])
     assert found == [*(f"story {k} told at length" for k in range(8)),
                      "a story told at length\nread more"]
+
+
+def test_copied_pages_keep_their_text(spark):
+    page = "<div class='top'>Our site</div><div class='text'>story {}</div>"
+    found = page_texts(spark, [*(("a.b", page.format(k % 4)) for k in range(100)),
+                               *(("c.d", page.format("twice")) for _ in range(2))])
+    assert found == [*(f"story {k % 4}" for k in range(100)), *["Our site\nstory twice"] * 2]
