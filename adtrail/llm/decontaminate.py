@@ -25,13 +25,14 @@ MATCH, OTHER = 2, -1
 _UNIT = 1 << 32
 
 
-def _grams(owner: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the triple at each word position, and whether it lies in one text."""
-    n = max(0, len(words) - SEED_WORDS + 1)
+def _grams(owner: np.ndarray, words: np.ndarray,
+           size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from each position on, and whether they lie in one text."""
+    n = max(0, len(words) - size + 1)
     value = np.zeros(n, np.uint64)
-    for k in range(SEED_WORDS):
+    for k in range(size):
         value = hashing.mix(value + words[k:k + n])
-    return value, owner[:n] == owner[SEED_WORDS - 1:SEED_WORDS - 1 + n]
+    return value, owner[:n] == owner[size - 1:size - 1 + n]
 
 
 class _Lookup:
@@ -75,12 +76,22 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return score, score * _UNIT - best, end
 
 
-def _seeds(owner: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all word triples of the items, sorted, with their item and position."""
-    grams, inside = _grams(owner, words)
-    at = np.flatnonzero(inside)
-    at = at[np.argsort(grams[at], kind="stable")]
-    return grams[at], owner[at], at - np.searchsorted(owner, owner[at])
+def _seeds(owner: np.ndarray, words: np.ndarray,
+           lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the items' seeds, sorted, with their item and position.
+
+    Seeds are all word triples, and the whole of an item that is shorter.
+    """
+    found = []
+    for size in range(1, SEED_WORDS + 1):
+        grams, inside = _grams(owner, words, size)
+        if size < SEED_WORDS:
+            inside &= lengths[owner[:len(grams)]] == size
+        at = np.flatnonzero(inside)
+        found.append((grams[at], owner[at], at - np.searchsorted(owner, owner[at])))
+    seeds, item, at = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(seeds, kind="stable")
+    return seeds[order], item[order], at[order]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -90,10 +101,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     row and item: doc_id, item_id, score (alignment score over the score of an exact
     copy, at least ``min_score``), first_word and end_word (the passage's place among the
     document's words) and row_key (hash of doc_id and text).  Words are runs of letters
-    without case, so added marks don't hide a copy.  An edited copy is found if three words
-    in a row are left anywhere in it.
+    and digits without case, so added marks don't hide a copy; in scripts without spaces
+    each character is a word.  An edited copy is found if three words in a row are left
+    anywhere in it, and an item under three words only where it stands unchanged.
 
-    Null or empty texts on either side match nothing, as do items under three words.
+    Null or empty texts on either side match nothing, as do items without a word.
     Repeated rows each get their rows.  An empty table gives an empty result.
     """
     benchmark = benchmark.select("item_id", "text").where("text is not null").distinct()
@@ -111,11 +123,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
 
 def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> DataFrame:
     rows = benchmark.orderBy("item_id", "text").collect()
-    owner, words = hashing.letter_words(pa.array([r["text"] for r in rows], pa.string()))
+    owner, words = hashing.text_words(pa.array([r["text"] for r in rows], pa.string()))
     items = [words[owner == k] for k in range(len(rows))]
     ids = np.array([r["item_id"] for r in rows], object)
     lengths = np.bincount(owner, minlength=len(rows))
-    seeds, seed_item, seed_at = _seeds(owner, words)
+    seeds, seed_item, seed_at = _seeds(owner, words, lengths)
+    # Words of the seeds that occur.
+    sizes = np.unique(np.minimum(lengths[lengths > 0], SEED_WORDS)).tolist()
     columns = "doc_id long, item_id long, score double, first_word long, end_word long, row_key long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +148,14 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Data
             return np.unique(np.stack([item, owner[at], (at - seed_at[seed]) // lengths[item]]), axis=1)
 
         for part in hashing.chunks(batches):
-            owner, words = hashing.letter_words(part.column("text"))
-            values, whole = _grams(owner, words)
-            at, row = lookup(np.where(whole, values, np.uint64(0)))
-            at, row = at[whole[at]], row[whole[at]]
-            # A triple may be in several items, so hits are paired with them bit by bit.
+            owner, words = hashing.text_words(part.column("text"))
+            hits = []
+            for size in sizes:
+                values, whole = _grams(owner, words, size)
+                at, row = lookup(values)
+                hits.append((at[whole[at]], row[whole[at]]))
+            at, row = (np.concatenate(x) for x in zip(*hits))
+            # A seed may be in several items, so hits are paired with them bit by bit.
             cuts = np.flatnonzero(np.diff(np.cumsum(repeats[row]) // HITS)) + 1
             places = np.unique(np.concatenate([
                 windows(owner, *hits) for hits in zip(np.split(at, cuts), np.split(row, cuts))], 1), axis=1)

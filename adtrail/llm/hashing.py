@@ -6,7 +6,9 @@ chunk, so no Python string is made per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +122,52 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), NON_LETTERS, BYTE_CODES)
 
 
+# Blocks of scripts written without spaces: Thai to Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = ((0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008),
+             (0x3040, 0x3100), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000),
+             (0xF900, 0xFB00), (0xFF66, 0xFFA0))
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """For each character: 0 between words, 1 part of a word, 2 a word; the last entry
+    stands for all characters from U+20000 on, which are Han."""
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x20001)], np.uint8)
+    for start, end in _UNSPACED:
+        kinds[start:end] *= 2
+    kinds[-1] = 2
+    return kinds
+
+
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's text number and 64-bit hash, for texts in any script.
+
+    Words are runs of letters and digits, in lower case.  In scripts without spaces each
+    character is a word.
+    """
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    kinds = _kinds()
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (kinds[:128] > 0)[data & 127] & (data < 128)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        code = data[lead].astype(np.int64) & (0x7F >> size)
+        for k in range(1, 4):
+            longer = size > k
+            code[longer] = code[longer] << 6 | data[lead[longer] + k] & 0x3F
+        kind = kinds[np.minimum(code, len(kinds) - 1)]
+        for k in range(4):
+            inside[lead[size > k] + k + 1] = kind[size > k] > 0
+        edge[lead[kind == 2]] = edge[(lead + size)[kind == 2]] = True
+    starts = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
+    ends = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
+    return (np.searchsorted(offsets, starts, "right") - 1,
+            range_hash(prefix_sums(data, BYTE_CODES), starts, ends))
+
+
 def shingles(owner: np.ndarray, words: np.ndarray, n_texts: int,
              width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words; a shorter text is one run by itself."""
