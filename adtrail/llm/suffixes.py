@@ -155,8 +155,22 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             at //= 2
 
 
-def _cut(strings: list[bytes], splitters: list[bytes]) -> list[int]:
-    return [bisect_left(strings, s) for s in splitters]
+def _pack_run(held: list[tuple[bytes, int, int, int]],
+              splitters: list[tuple[bytes, int]]) -> pa.RecordBatch:
+    """Suffixes (string, row key, first, last start) as a front-coded run for each range.
+
+    Splitters are pairs of a string and a row key, so they part equal suffixes too.
+    """
+    held = sorted(held)
+    cuts = [0, *(bisect_left(held, s) for s in splitters), len(held)]
+    out = []
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            strings, *places = (list(x) for x in zip(*held[a:b]))
+            shared, rest = front_code(strings)
+            packed = pa.compress(b"".join(rest), codec="zstd", asbytes=True)
+            out.append((k, shared, [len(r) for r in rest], packed, *places))
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), _RUN_TYPES)], names=_RUN_NAMES)
 
 
 def _unpack(sizes: list[int], packed: bytes) -> list[bytes]:
@@ -197,39 +211,28 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in hashing.chunks(batches):
-            found = [s for s, *_ in _suffixes(part.column("text"), length)][::7]
-            yield pa.record_batch([pa.array(found, pa.binary())], names=["suffix"])
+            found = [(s, o) for s, o, *_ in _suffixes(part.column("text"), length)][::7]
+            yield pa.record_batch([
+                pa.array([s for s, _ in found], pa.binary()),
+                part.column("row_key").take(pa.array([o for _, o in found], pa.int64()))],
+                names=["suffix", "row_key"])
 
     share = min(1.0, 40.0 * n_ranges / max(rows, 1))
     chosen = F.xxhash64("row_key").cast("double") / 2.0**64 + 0.5 < share
-    drawn = sorted(bytes(r[0]) for r in keyed.where(chosen).select("text").mapInArrow(
-        sample, "suffix binary").orderBy(F.xxhash64("suffix")).limit(100 * n_ranges).collect())
+    drawn = sorted((bytes(r[0]), r[1]) for r in keyed.where(chosen).select("row_key", "text").mapInArrow(
+        sample, "suffix binary, row_key long").orderBy(F.xxhash64("suffix", "row_key")).limit(100 * n_ranges).collect())
     splitters = drawn[::max(1, len(drawn) // n_ranges)][1:]
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[bytes, int, int, int]] = []
-
-        def run() -> pa.RecordBatch:
-            held.sort()
-            strings = [h[0] for h in held]
-            cuts = [0, *_cut(strings, splitters), len(held)]
-            out = []
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if b > a:
-                    shared, rest = front_code(strings[a:b])
-                    packed = pa.compress(b"".join(rest), codec="zstd", asbytes=True)
-                    out.append((k, shared, [len(r) for r in rest], packed, *(list(x) for x in zip(*(h[1:] for h in held[a:b])))))
-            held.clear()
-            return pa.record_batch(
-                [pa.array(c, t) for c, t in zip(zip(*out), _RUN_TYPES)], names=_RUN_NAMES)
-
         for part in hashing.chunks(batches):
             keys = part.column("row_key").to_pylist()
             held.extend((s, keys[o], f, g) for s, o, f, g in _suffixes(part.column("text"), length))
             if len(held) >= RUN_SUFFIXES:
-                yield run()
+                yield _pack_run(held, splitters)
+                held.clear()
         if held:
-            yield run()
+            yield _pack_run(held, splitters)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges: dict[int, list] = {}
