@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.alignment import align_tokens, score_links
 from adtrail.llm.decontaminate import find_leaks
 from adtrail.llm.embeddings import link_embeddings
 from adtrail.llm.extraction import extract_main_text
 from adtrail.llm.jaccard import near_duplicates
 from adtrail.llm.language import fit_language, identify_language
 from adtrail.llm.mixing import mix_sources
+from adtrail.llm.quality import fit_quality, score_quality
 from adtrail.llm.sentences import remove_repeated_spans
 from adtrail.llm.sharding import shard_by_size
 from adtrail.llm.suffixes import remove_repeated_bytes
@@ -85,3 +89,30 @@ def documents_without_repeated_spans(spark: SparkSession, data_dir: str) -> Data
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur elsewhere."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400).drop("spans")
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(id_fold(4) != 2)
+    model = fit_quality(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"),
+                                                           "doc_id"))
+    held_out = F.coalesce(id_fold(4) == 2, F.lit(False))
+    return (score_quality(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+
+
+def token_alignment_of_documents(spark: SparkSession, data_dir: str,
+                                 tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document.
+
+    ``tokenizers`` is the folder with both files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, data_dir, "documents"),
+                           os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         "groups_sha256")
