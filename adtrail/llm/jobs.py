@@ -14,12 +14,13 @@ from adtrail.llm.extraction import extract_main_text
 from adtrail.llm.jaccard import near_duplicates
 from adtrail.llm.language import fit_language, identify_language
 from adtrail.llm.mixing import mix_sources
-from adtrail.llm.quality import fit_quality, score_quality
+from adtrail.llm.quality import describe_texts, fit_quality, score_quality
 from adtrail.llm.sentences import remove_repeated_spans
 from adtrail.llm.sharding import shard_by_size
 from adtrail.llm.suffixes import remove_repeated_bytes
 from adtrail.llm.tables import read_table
 from adtrail.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
+from adtrail.session import materialize
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +94,13 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out quarter."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = materialize(describe_texts(
+        read_table(spark, data_dir, "documents").select("doc_id", "text")))
     labels = read_table(spark, data_dir, "labels").where(id_fold(4) != 2)
-    model = fit_quality(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"),
-                                                           "doc_id"))
+    model = fit_quality(docs.join(labels.select("doc_id", "quality"), "doc_id"))
     held_out = F.coalesce(id_fold(4) == 2, F.lit(False))
-    return (score_quality(docs.select("doc_id", "text"), model)
-            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def token_alignment_of_documents(spark: SparkSession, data_dir: str,

@@ -6,7 +6,8 @@ a mean and a covariance of their own, the latter shrunk towards what the classes
 common.  The score follows from the difference of the two log-densities.
 
 Counts, sums and products of the statistics are all that training needs.  Spark adds them
-up over every labelled text, so no sample is drawn and no text reaches the driver.
+up over every labelled text, so no sample is drawn.  Each text is read once, for its few
+statistics, which then stand for it in training and scoring.
 """
 
 from __future__ import annotations
@@ -137,24 +138,47 @@ def _calibrate(difference: np.ndarray, good: np.ndarray, bad: np.ndarray) -> tup
     return max(theta[0], 1e-3) / 10, theta[1]
 
 
+def describe_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Put ``statistics``, an array of doubles, in place of each row's text.
+
+    A null text reads as empty.  An existing column named statistics is replaced.
+    """
+    docs = docs.drop(*{"statistics"} - {text}).withColumnRenamed(text, "_text")
+    kept = [f for f in docs.schema.fields if f.name != "_text"]
+    schema = T.StructType([*kept, T.StructField("statistics", T.ArrayType(T.DoubleType()))])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in hashing.chunks(batches, "_text"):
+            rows = text_statistics(part.column("_text"))
+            packed = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1])
+            yield pa.record_batch([*(part.column(f.name) for f in kept),
+                                   packed.cast(pa.list_(pa.float64()))], names=schema.names)
+
+    return docs.mapInArrow(describe, schema)
+
+
+def _statistics(batch: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(batch.column("statistics").flatten()).reshape(batch.num_rows, -1)
+
+
 def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Learn from all rows of ``labelled``: text, and quality (0 or 1; others are left out).
+    """Learn from all rows of ``labelled``: statistics, and quality (0 or 1; others are left out).
 
     With texts of one class alone, or of none, there is nothing to tell apart, and every
     text gets the same score: the share of class 1, with one more text of each class.
     """
-    labelled = labelled.select(F.col("quality").cast("int").alias("quality"), "text").where(
+    labelled = labelled.select(F.col("quality").cast("int").alias("quality"), "statistics").where(
         "quality in (0, 1)")
     width = text_statistics(pa.array([""])).shape[1]
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, width + 1, width + 1))
-        for part in hashing.chunks(batches):
-            label = np.asarray(part.column("quality"))
-            rows = text_statistics(part.column("text"))
-            rows = np.concatenate([np.ones((len(rows), 1)), rows], 1)
-            for k in (0, 1):
-                sums[k] += rows[label == k].T @ rows[label == k]
+        for batch in batches:
+            if batch.num_rows:
+                label, rows = np.asarray(batch.column("quality")), _statistics(batch)
+                rows = np.concatenate([np.ones((len(rows), 1)), rows], 1)
+                for k in (0, 1):
+                    sums[k] += rows[label == k].T @ rows[label == k]
         yield pa.record_batch([pa.array(np.arange(sums.size)), pa.array(sums.ravel())],
                               names=["place", "value"])
 
@@ -174,11 +198,12 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
                          np.array([2 * np.log(np.diag(x)).sum() for x in lower]), 0.0)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in hashing.chunks(batches):
-            far = np.clip(model.difference(text_statistics(part.column("text"))),
-                          -FARTHEST, FARTHEST)
-            yield pa.record_batch([part.column("quality"), pa.array(np.round(far / STEP).astype(int))],
-                                  names=["quality", "step"])
+        for batch in batches:
+            if batch.num_rows:
+                far = np.clip(model.difference(_statistics(batch)), -FARTHEST, FARTHEST)
+                yield pa.record_batch(
+                    [batch.column("quality"), pa.array(np.round(far / STEP).astype(int))],
+                    names=["quality", "step"])
 
     counts = labelled.mapInArrow(place, "quality int, step long").groupBy("step").agg(
         F.sum("quality").alias("good"), F.count("*").alias("all")).toPandas()
@@ -188,21 +213,23 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 if the score is 0.7 or more) to ``docs``.
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """Put ``score`` (0 to 1) and ``predicted`` in place of statistics (see ``describe_texts``).
 
-    Whole texts are scored, and nothing but the text is read.  A null text is scored like an
-    empty one.  Existing columns named score or predicted are replaced.
+    ``predicted`` is 1 if the score is 0.7 or more.  Existing columns of these names are
+    replaced.
     """
-    docs = docs.drop("score", "predicted")
-    schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType()),
+    described = described.drop("score", "predicted")
+    kept = [f for f in described.schema.fields if f.name != "statistics"]
+    schema = T.StructType([*kept, T.StructField("score", T.DoubleType()),
                            T.StructField("predicted", T.IntegerType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in hashing.chunks(batches, text):
-            scores = model.score(text_statistics(part.column(text)))
-            yield pa.record_batch([*part.columns, pa.array(scores),
-                                   pa.array((scores >= 0.7).astype(np.int32))],
-                                  names=schema.names)
-
-    return docs.mapInArrow(score, schema)
+        for batch in batches:
+            if batch.num_rows:
+                scores = model.score(_statistics(batch))
+                yield pa.record_batch(
+                    [*(batch.column(f.name) for f in kept), pa.array(scores),
+                     pa.array((scores >= 0.7).astype(np.int32))], names=schema.names)
+
+    return described.mapInArrow(score, schema)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adtrail.llm.quality import fit_quality, score_quality, text_statistics
+from adtrail.llm.quality import describe_texts, fit_quality, score_quality, text_statistics
 
 
 def prose(rng: random.Random) -> str:
@@ -27,11 +27,12 @@ def rows():
 
 
 def test_scores_of_held_out_texts(spark, rows):
-    model = fit_quality(spark.createDataFrame([*rows[:400], (900, "unlabelled", None)],
-                                              "doc_id long, text string, quality int"))
+    labelled = spark.createDataFrame([*rows[:400], (900, "unlabelled", None)],
+                                     "doc_id long, text string, quality int")
+    model = fit_quality(describe_texts(labelled))
     docs = spark.createDataFrame([(k, t, 5) for k, t, _ in rows[400:]] + [(900, None, 5), (901, "", 5)],
                                  "doc_id long, text string, score int")
-    found = {r.doc_id: r for r in score_quality(docs, model).collect()}
+    found = {r.doc_id: r for r in score_quality(describe_texts(docs), model).collect()}
     assert sum(found[k].predicted == label for k, _, label in rows[400:]) >= 198
     assert found[900].score == found[901].score
     x = text_statistics(pa.array([rows[500][1]]))[0]
@@ -48,5 +49,5 @@ def test_scores_of_held_out_texts(spark, rows):
 def test_one_class_says_nothing(spark, labels, score):
     labelled = spark.createDataFrame([("some text", x) for x in labels], "text string, quality int")
     docs = spark.createDataFrame([("some text",), (None,)], "text string")
-    assert [r.score for r in score_quality(docs, fit_quality(labelled)).collect()] == pytest.approx(
-        [score] * 2)
+    found = score_quality(describe_texts(docs), fit_quality(describe_texts(labelled))).collect()
+    assert [r.score for r in found] == pytest.approx([score] * 2)
