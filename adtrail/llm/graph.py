@@ -32,10 +32,12 @@ class Forest:
         if a != b:
             self.parent[max(a, b)] = min(a, b)
 
-    def stars(self) -> tuple[list[int], list[int]]:
-        """Each member that isn't a root, and its root."""
+    def links(self) -> pa.RecordBatch:
+        """One edge (a, b) from each member that isn't a root to its root."""
         members = [x for x, up in self.parent.items() if x != up]
-        return members, [self.find(x) for x in members]
+        return pa.record_batch([pa.array(members, pa.int64()),
+                                pa.array([self.find(x) for x in members], pa.int64())],
+                               names=["a", "b"])
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,9 +47,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.unique(np.stack([np.asarray(batch.column(k)) for k in (0, 1)], 1), axis=0)
         for a, b in pairs.tolist():
             forest.union(a, b)
-    members, roots = forest.stars()
-    yield pa.record_batch([pa.array(members, pa.int64()), pa.array(roots, pa.int64())],
-                          names=["a", "b"])
+    yield forest.links()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

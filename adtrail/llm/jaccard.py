@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm import hashing
-from adtrail.llm.graph import connected_components
+from adtrail.llm.graph import Forest, connected_components
 from adtrail.llm.tables import sized
 from adtrail.session import materialize
 
@@ -26,8 +26,10 @@ PIECES = 5
 BAND = 1.15
 # Shingles that one comparison task holds at most, for two blocks of a group.
 BLOCK_SHINGLES = 1_500_000
-# Shingles for each part of the range of signatures that one task looks through.
-PART_SHINGLES = 2_000_000
+# Shingles for each part of the range of signatures; a task looks through one at a time.
+PART_SHINGLES = 500_000
+# Linked nodes that a task gathers before it hands on their links.
+GATHERED_NODES = 2_000_000
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -189,28 +191,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             text, signature = signatures(owner[once[owner]], values[once[owner]], n, percent)
             number = ((signature >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(int)
             order = np.argsort(number, kind="stable")
-            cuts = np.searchsorted(number[order], np.arange(1, n_parts))
+            filled, cuts = np.unique(number[order], return_index=True)
             yield pa.record_batch([
-                pa.array(np.arange(n_parts, dtype=np.int32)),
-                *(pa.array([x.tobytes() for x in np.split(column[order], cuts)], pa.binary())
-                  for column in (signature, node[text]))], names=["part", "signatures", "nodes"])
+                pa.array(filled.astype(np.int32)),
+                *(pa.array([x.tobytes() for x in np.split(column[order], cuts[1:])][:len(filled)],
+                           pa.binary()) for column in (signature, node[text]))],
+                names=["part", "signatures", "nodes"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple[bytes, bytes]]] = {}
-        for batch in batches:
-            for part, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                parts.setdefault(part, []).append(packed)
-        for part in list(parts):
-            signature, node = (np.frombuffer(b"".join(x), np.int64) for x in zip(*parts.pop(part)))
-            order = np.argsort(signature)
+        """Links between nodes that share a signature, at most one from each node."""
+        forest = Forest()
+        for signature, node in _parts(batches):
+            # In one order under all signatures, a group's nodes give the same pairs each time.
+            order = np.lexsort((node, signature))
             signature, node = signature[order], node[order]
             same = (signature[1:] == signature[:-1]) & (node[1:] != node[:-1])
             pairs = np.unique(np.stack([node[:-1][same], node[1:][same]], 1), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            del signature, node, order, same
+            for a, b in pairs.tolist():
+                forest.union(a, b)
+            if len(forest.parent) > GATHERED_NODES:
+                yield forest.links()
+                forest = Forest()
+        yield forest.links()
 
     packed = keyed.select("text").mapInArrow(pack, "part int, signatures binary, nodes binary")
-    groups = materialize(connected_components(packed.repartitionById(int(n_parts), "part").mapInArrow(
-        neighbours, "a long, b long")))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = materialize(connected_components(
+        packed.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(
+            neighbours, "a long, b long")))
 
     # One document stands for each node; groups are cut into blocks by their shingles.
     nodes = summary.join(sized(groups), "node").groupBy("node").agg(
@@ -275,3 +284,17 @@ def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
             sets.append(shingles)
     if len(nodes) > 1:
         yield np.array(nodes), sets
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures and nodes of each part, from rows sorted by part."""
+    part, held = None, []
+    for batch in batches:
+        for key, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != part and held:
+                yield tuple(np.frombuffer(b"".join(x), np.int64) for x in zip(*held))
+                held = []
+            part = key
+            held.append(packed)
+    if held:
+        yield tuple(np.frombuffer(b"".join(x), np.int64) for x in zip(*held))
