@@ -58,6 +58,24 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 F.least(F.col("level") * F.col("weight"), ceiling), ceiling).alias("target")))
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Number rows that share ``row_key`` from 0 in the new column ``copy``.
+
+    ``task`` tells which task holds a row.  Copies are numbered within their tasks and
+    shifted by what earlier tasks hold, so that no task meets all copies of a row.
+    """
+    by_key = Window.partitionBy("row_key")
+    held = rows.groupBy("row_key", "task").agg(F.count("*").alias("n"))
+    shifts = materialize(held.withColumns({
+        "before": F.sum("n").over(by_key.orderBy("task")) - F.col("n"),
+        "total": F.sum("n").over(by_key)}).where("total > 1").select("row_key", "task", "before"))
+    if shifts.isEmpty():
+        return rows.withColumn("copy", F.lit(0).cast("long"))
+    within = F.row_number().over(Window.partitionBy("row_key", "task").orderBy("size")) - 1
+    return rows.join(sized(shifts, 32), ["row_key", "task"], "left").withColumn(
+        "copy", within + F.coalesce("before", F.lit(0)))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """Return every row of ``docs`` (doc_id, text, source) with the words the mix takes of it.
@@ -67,8 +85,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     source and text by which a caller joins the decision to its rows.  Whole documents
     are taken; the one that crosses a budget is included if that comes nearer to it.
 
-    Keys depend on id, source and text only, so reruns agree; identical rows draw
-    different keys by their number among themselves.  A null source is a source of its
+    Keys depend on id, source and text only, so reruns agree however the rows are dealt over
+    tasks; identical rows draw different keys by their number among themselves.  A null source is a source of its
     own.  An empty table gives an empty result.
 
     A source may hold most of the rows, so it is never sorted whole: key ranges are
@@ -78,11 +96,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     rows = materialize(docs.select(
         "doc_id", "source", row_key.alias("row_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        text_quality(F.col("text")).alias("quality")).withColumn(
-            "nth", F.monotonically_increasing_id()))
+        text_quality(F.col("text")).alias("quality"), F.spark_partition_id().alias("task")))
+    rows = number_copies(rows)
     ranges = max(1024, int(rows.count() ** 0.5))
     # u lies in (0, 1]; exp(-key) = u ** (1 / quality) falls as the key grows.
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key", "nth"), 11) + 1) / float(1 << 53)
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key", "copy"), 11) + 1) / float(1 << 53)
     keyed = (rows.withColumn("key", -F.log(u) / F.col("quality"))
              .withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * ranges)))
     in_range = keyed.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
@@ -105,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     inside = F.col("key_range") == F.col("edge_range")
     # Rows outside the edge range need no order; they take groups of their own.
     group = F.when(inside, -1).otherwise(F.pmod("row_key", F.lit(ranges)))
-    running = Window.partitionBy("source", "group").orderBy("key", "row_key", "nth").rowsBetween(
+    running = Window.partitionBy("source", "group").orderBy("key", "row_key", "copy").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     at = placed.where(inside).withColumn("group", group).withColumn(
         "upto", F.col("edge_before") + F.sum("size").over(running))
