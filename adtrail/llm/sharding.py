@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.tables import sized
+from adtrail.operators.joins import join_null_safe
 from adtrail.session import materialize
 
 # The low bits of the order key come from the document id: they split a very large
@@ -69,27 +70,41 @@ def shard_by_size(docs: DataFrame, n_shards: int = 8, n_ranges: int | None = Non
         return pd.Series(np.searchsorted(cuts, keys, "right").astype(np.int32))
 
     ranged = rows.withColumn("range", range_of("order_key"))
-    # Many tiny or identical rows may share one range: split it by row number.
+    # A range of very many rows is parted by text.  A text with very many rows itself is
+    # parted by row number, beside the others (``alone``).
     most = max(1000, 4 * count // n_ranges)
+    text_key = F.shiftright("order_key", _ID_BITS)
+    ranged = ranged.withColumn("text_key", text_key)
     counts = materialize(ranged.groupBy("range").agg(F.count("*").alias("in_range")))
-    parts = F.ceil(F.col("in_range") / most)
-    ranged = ranged.join(sized(counts), "range").withColumn("part", F.pmod("nth", parts))
-    line = Window.orderBy("range", "part")
-    blocks = ranged.groupBy("range", "part").agg(
-        F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    blocks = materialize(blocks.select(
-        "range", "part", (F.sum("bytes").over(line) - F.col("bytes")).alias("bytes_before"),
+    ranged = ranged.join(sized(counts), "range")
+    crowds = materialize(ranged.where(F.col("in_range") > most).groupBy("range", "text_key").agg(
+        F.count("*").alias("alike")).where(F.col("alike") > most))
+    ranged = ranged.join(sized(crowds), ["range", "text_key"], "left")
+    alone = F.col("alike").isNotNull()
+    ranged = ranged.withColumns({
+        "alone": F.when(alone, F.col("text_key")),
+        "part": F.when(alone, F.pmod("nth", F.ceil(F.col("alike") / most))).otherwise(
+            F.pmod(F.xxhash64("text_key"), F.ceil(F.col("in_range") / most)))})
+    place = ["range", "alone", "part"]
+    line, crowd = Window.orderBy(*place), Window.partitionBy("range", "alone")
+    blocks = ranged.groupBy(*place).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    blocks = blocks.select(
+        *place, "bytes", (F.sum("bytes").over(line) - F.col("bytes")).alias("bytes_before"),
         (F.sum("n").over(line) - F.col("n")).alias("rows_before"),
-        F.sum("bytes").over(Window.partitionBy(F.lit(1))).alias("total")))
-    placed = ranged.join(sized(blocks), ["range", "part"])
-    by_key = Window.partitionBy("range", "part").orderBy("order_key", "row_key", "nth")
+        F.sum("bytes").over(Window.partitionBy(F.lit(1))).alias("total"))
+    blocks = materialize(blocks.withColumns({
+        "crowd_at": F.min("bytes_before").over(crowd), "crowd_size": F.sum("bytes").over(crowd)}))
+    placed = join_null_safe(ranged, sized(blocks, 96), place)
+    by_key = Window.partitionBy(*place).orderBy("order_key", "row_key", "nth")
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_text = Window.partitionBy("range", "part", F.shiftright("order_key", _ID_BITS))
+    same_text = Window.partitionBy(*place, "text_key")
     placed = placed.withColumns({
         "at": F.col("bytes_before") + F.sum("size").over(upto) - F.col("size"),
         "rank": F.col("rows_before") + F.row_number().over(by_key) - 1})
+    crowded = F.col("alone").isNotNull()
     placed = placed.withColumns({
-        "group_at": F.min("at").over(same_text), "group_size": F.sum("size").over(same_text)})
+        "group_at": F.when(crowded, F.col("crowd_at")).otherwise(F.min("at").over(same_text)),
+        "group_size": F.when(crowded, F.col("crowd_size")).otherwise(F.sum("size").over(same_text))})
     # A document, or a small group as one, goes where its middle lies.
     width = F.col("total") / n_shards
     whole = F.col("group_size") <= width / 100
