@@ -97,6 +97,58 @@ def test_campaign_cost_upsert(spark, inp, scratch_dir):
     assert_same(spark_rows(up.read()), spark_rows(full))
 
 
+@pytest.mark.parametrize("stop", ["attribution.log", "funnel", "table", "log"])
+def test_stopped_cost_upsert_adds_no_difference_twice(spark, inp, scratch_dir, monkeypatch, stop):
+    def batch(i):
+        return (i, part(inp.sessions, i, 2), part(inp.leads, i, 2),
+                [(name, part(df, i, 2)) for name, df in inp.spend_tables()])
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    up = CampaignCostUpsert(spark, scratch_dir, buckets=4)
+    up.apply(*batch(0))
+    place = up
+    for name in stop.split("."):
+        place = getattr(place, name)
+    with monkeypatch.context() as patch:
+        patch.setattr(place, "mark" if stop.endswith("log") else "_commit", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            up.apply(*batch(1))
+    up = CampaignCostUpsert(spark, scratch_dir, buckets=4)
+    up.apply(*batch(1))
+    assert_same(spark_rows(up.read()), spark_rows(marts.campaign_costs(
+        attribution.last_paid_click(inp.sessions, inp.leads), inp.spend_tables())))
+
+
+def test_cost_upsert_of_one_visitor_reads_one_bucket(spark, inp, scratch_dir, monkeypatch):
+    up = CampaignCostUpsert(spark, scratch_dir, buckets=16)
+    up.apply(0, inp.sessions, inp.leads, inp.spend_tables())
+    visit = inp.sessions.where("medium = 'cpc'").orderBy("visitor_id").limit(1).withColumn(
+        "visit_date", F.col("visit_date") + F.expr("INTERVAL 100 DAYS")).cache()
+    read, seen = up.attribution.table.read, []
+    monkeypatch.setattr(up.attribution.table, "read", lambda buckets=None: (
+        seen.append(buckets), read(buckets))[1])
+    up.apply(1, visit, inp.leads.limit(0), [(n, df.limit(0)) for n, df in inp.spend_tables()])
+    assert seen and all(buckets is not None and len(buckets) == 1 for buckets in seen)
+    assert_same(spark_rows(up.read()), spark_rows(marts.campaign_costs(
+        attribution.last_paid_click(inp.sessions.unionByName(visit), inp.leads),
+        inp.spend_tables())))
+
+
+def test_late_visit_rewrites_one_bucket_of_a_report(spark, inp, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    visits = [inp.sessions, inp.sessions.limit(1)]
+    versions = []
+    for number, rows in enumerate(visits):
+        rows.coalesce(1).write.parquet(os.path.join(source, str(number)))
+        out = streams.stream_daily_visits_by_channel(spark, source + "/*", work)
+        versions.append({tuple(f.split("/")[-3:-1]) for f in out.inputFiles()})
+    assert len(versions[1] - versions[0]) == 1
+    assert_same(spark_rows(out), spark_rows(reports.daily_visits_by_channel(
+        visits[0].unionByName(visits[1]))))
+
+
 def _write_files(df: DataFrame, folder: str, pieces: list[int], n: int) -> None:
     for i in pieces:
         part(df, i, n).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"p{i}"))

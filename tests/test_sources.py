@@ -82,13 +82,14 @@ def test_stored_marts_follow_their_inputs(spark, odd_dir, sf0001, scratch_dir):
     data = os.path.join(scratch_dir, "data")
     os.makedirs(data)
     for name in schemas.INPUT_SCHEMAS:
-        shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), data)
+        shutil.copyfile(os.path.join(odd_dir, f"{name}.parquet"),
+                        os.path.join(data, f"{name}.parquet"))
     first = jobs.total_cost_and_revenue(spark, data)
     assert not any("sessions" in file for file in first.inputFiles())
     assert_same(spark_rows(first), duck_rows(reports.TOTAL_COST_AND_REVENUE_SQL, data))
     stored = jobs.last_paid_click(spark, data).inputFiles()
     assert jobs.last_paid_click(spark, data).inputFiles() == stored
-    shutil.copy(os.path.join(sf0001, "leads.parquet"), data)
+    shutil.copyfile(os.path.join(sf0001, "leads.parquet"), os.path.join(data, "leads.parquet"))
     assert_same(spark_rows(jobs.total_cost_and_revenue(spark, data)),
                 duck_rows(reports.TOTAL_COST_AND_REVENUE_SQL, data))
 
