@@ -28,6 +28,9 @@ BAND = 1.15
 BLOCK_SHINGLES = 1_500_000
 # Shingles for each part of the range of signatures; a task looks through one at a time.
 PART_SHINGLES = 500_000
+# Bytes of a signature that are sent to its part.  Within one part these tell all but a few
+# signatures apart; texts that meet by chance are compared like any candidates.
+SENT_BYTES = 5
 # Linked nodes that a task gathers before it hands on their links.
 GATHERED_NODES = 2_000_000
 
@@ -195,7 +198,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             yield pa.record_batch([
                 pa.array(filled.astype(np.int32)),
                 *(pa.array([x.tobytes() for x in np.split(column[order], cuts[1:])][:len(filled)],
-                           pa.binary()) for column in (signature, node[text]))],
+                           pa.binary()) for column in (_low_bytes(signature), node[text]))],
                 names=["part", "signatures", "nodes"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,15 +289,27 @@ def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
         yield np.array(nodes), sets
 
 
+def _low_bytes(signature: np.ndarray) -> np.ndarray:
+    """The low SENT_BYTES bytes of each signature, one row each."""
+    return signature.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures and nodes of each part, from rows sorted by part."""
+    def joined(held: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        sent, nodes = (np.frombuffer(b"".join(x), kind) for x, kind in
+                       zip(zip(*held), (np.uint8, np.int64)))
+        signature = np.zeros((len(nodes), 8), np.uint8)
+        signature[:, :SENT_BYTES] = sent.reshape(-1, SENT_BYTES)
+        return signature.view("<u8").ravel(), nodes
+
     part, held = None, []
     for batch in batches:
         for key, *packed in zip(*(c.to_pylist() for c in batch.columns)):
             if key != part and held:
-                yield tuple(np.frombuffer(b"".join(x), np.int64) for x in zip(*held))
+                yield joined(held)
                 held = []
             part = key
             held.append(packed)
     if held:
-        yield tuple(np.frombuffer(b"".join(x), np.int64) for x in zip(*held))
+        yield joined(held)
