@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.plans import (
-    analysis, approximate, attribution, dashboard, journeys, markov, marts, propensity, quality,
-    reports, stored_marts, traffic)
+    analysis, approximate, attribution, conversions, dashboard, history, journeys, markov, marts,
+    propensity, quality, reach, reports, stored_marts, traffic)
 from adtrail.session import full_path, shared_dir
 from adtrail.sources import export, ingest
 from adtrail.sources.tables import load_inputs, table_path
@@ -388,15 +388,37 @@ def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
         attribution.linear_paid_attribution(inp.sessions, inp.leads))
 
 
+def campaign_funnel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign results with the days on which they stood, from the stored history."""
+    return stored_marts.stored_history(spark, data_dir, _out(spark, data_dir, "marts"))
+
+
 def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June 2023's campaign results as known at its end, beside today's."""
-    inp = load_inputs(spark, data_dir, "sessions", "leads")
-    closed = date(2023, 7, 1)
-    then = attribution.last_paid_click(inp.sessions.where(F.col("visit_date") < F.lit(closed)),
-                                       inp.leads.where(F.col("created_at") < F.lit(closed)))
+    """June 2023's campaign results as known at its end, beside today's.
+
+    Both are read from the stored history, so no attribution is computed again.
+    """
+    told = campaign_funnel_history(spark, data_dir)
     return analysis.closed_month_restatement(
-        marts.campaign_funnel(then), marts.campaign_funnel(_attr(spark, data_dir)),
-        date(2023, 6, 1))
+        history.funnel_as_of(told, date(2023, 6, 30)),
+        told.where(F.col("valid_to").isNull()), date(2023, 6, 1))
+
+
+def unique_visitors_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.unique_visitors_by_period(reach.returns_by_day(_sessions(spark, data_dir)))
+
+
+def purchase_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    return journeys.purchase_channel_paths(inp.sessions, inp.leads)
+
+
+def export_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sales with their click ids for the ad platforms; return the written rows."""
+    inp = load_inputs(spark, data_dir, "sessions", "leads")
+    return export.export_click_conversions(
+        conversions.click_conversions(inp.sessions, inp.leads),
+        _out(spark, data_dir, "exports", "click_conversions"))
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,36 +17,48 @@ from pyspark.sql import functions as F
 
 
 def range_sums(points: DataFrame, events: DataFrame, key: str, point_time: str,
-               event_time: str, weight: str | None, after: bool, out: str) -> DataFrame:
+               event_time: str, weight: str | list[str] | None, after: bool,
+               out: str | list[str]) -> DataFrame:
     """Add column ``out`` to ``points``: summed event weights of the same non-NULL key.
 
-    ``out`` must differ from the working columns ``_k``, ``_t`` and ``_d``.
+    With lists of weights and names, all sums are made in one pass.  ``out`` must differ
+    from the working columns ``_k``, ``_t`` and ``_d``.
 
     ``after`` True sums events at or after the point's time, False at or
     before it.  Points with a NULL key or time get 0.
     """
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    outs = [out] if isinstance(out, str) else out
+    weights = weight if isinstance(weight, list) else [weight]
+    sums = [F.sum(F.col(w).cast("double") if w else F.lit(1.0)).alias(f"_w{i}")
+            for i, w in enumerate(weights)]
+    totals = [f"_w{i}" for i in range(len(weights))]
     ev = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).groupBy(
-        F.col(key).alias("_k"), F.col(event_time).alias("_t")).agg(F.sum(w).alias("_w"))
+        F.col(key).alias("_k"), F.col(event_time).alias("_t")).agg(*sums)
     ev = ev.withColumn("_d", F.col("_t").cast("date"))
 
     pts = points.withColumn("_k", F.col(key)).withColumn("_t", F.col(point_time)) \
         .withColumn("_d", F.col(point_time).cast("date"))
     inst = pts.where(F.col("_k").isNotNull() & F.col("_t").isNotNull()).select(
         "_k", "_d", "_t").distinct()
-    timeline = ev.select("_k", "_d", "_t", "_w", F.lit(0).alias("_kind")).unionByName(
-        inst.select("_k", "_d", "_t", F.lit(0.0).alias("_w"), F.lit(1).alias("_kind")))
-    days = timeline.groupBy("_k", "_d").agg(F.sum("_w").alias("_wd"), F.max("_kind").alias("_kind"))
+    timeline = ev.select("_k", "_d", "_t", *totals, F.lit(0).alias("_kind")).unionByName(
+        inst.select("_k", "_d", "_t", *[F.lit(0.0).alias(w) for w in totals],
+                    F.lit(1).alias("_kind")))
+    days = timeline.groupBy("_k", "_d").agg(*[F.sum(w).alias(w) for w in totals],
+                                            F.max("_kind").alias("_kind"))
     passed = (Window.partitionBy("_k").orderBy(F.desc("_d") if after else F.asc("_d"))
               .rowsBetween(Window.unboundedPreceding, -1))
-    other = days.withColumn("_other", F.sum("_wd").over(passed)).where(
-        F.col("_kind") == 1).select("_k", "_d", "_other")
+    other = days.select("_k", "_d", "_kind", *[
+        F.sum(w).over(passed).alias(f"_other{w}") for w in totals]).where(
+        F.col("_kind") == 1).drop("_kind")
     order = [F.desc("_t") if after else F.asc("_t"), F.asc("_kind")]
     win = (Window.partitionBy("_k", "_d").orderBy(*order)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same = timeline.withColumn("_same", F.sum("_w").over(win)).where(
-        F.col("_kind") == 1).select("_k", "_d", "_t", "_same")
+    same = timeline.select("_k", "_d", "_t", "_kind", *[
+        F.sum(w).over(win).alias(f"_same{w}") for w in totals]).where(
+        F.col("_kind") == 1).drop("_kind")
 
     joined = pts.join(other, ["_k", "_d"], "left").join(same, ["_k", "_d", "_t"], "left")
-    return joined.withColumn(out, F.coalesce("_other", F.lit(0.0)) + F.coalesce(
-        "_same", F.lit(0.0))).drop("_k", "_t", "_d", "_other", "_same")
+    zero = F.lit(0.0)
+    return joined.withColumns({name: F.coalesce(f"_other{w}", zero) + F.coalesce(f"_same{w}", zero)
+                               for name, w in zip(outs, totals)}).drop(
+        "_k", "_t", "_d", *[f"_{part}{w}" for part in ("other", "same") for w in totals])

@@ -41,10 +41,10 @@ def attribution_display() -> list:
             F.asc_nulls_last("utm_campaign"), F.asc_nulls_last("visitor_id")]
 
 
-def paid_visits(sessions: DataFrame) -> DataFrame:
-    """Visits with a non-NULL medium other than exactly 'organic'."""
+def paid_visits(sessions: DataFrame, *others: str) -> DataFrame:
+    """Visits with a non-NULL medium other than exactly 'organic'; keeps the columns ``others``."""
     return sessions.where(is_paid("medium")).select(
-        "visitor_id", "visit_date", "source", "medium", "campaign")
+        "visitor_id", "visit_date", "source", "medium", "campaign", *others)
 
 
 def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
@@ -167,6 +167,26 @@ def _paid_touches(sessions: DataFrame, buys: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_c"))
 
 
+def _count_givers(touches: DataFrame, per_buy: DataFrame) -> DataFrame:
+    """Distinct purchases that credit each click day and UTM triple, and all their rows.
+
+    A purchase stored in several rows counts once, by the latest of them.  ``rows`` also
+    tells apart groups that have credit, but only from leads without an id.
+    """
+    same_lead = Window.partitionBy("visitor_id", "lead_id").orderBy(F.desc("created_at"))
+    once = F.col("lead_id").isNotNull() & (F.row_number().over(same_lead) == 1)
+    marked = per_buy.select("visitor_id", "created_at", once.cast("int").alias("_once"),
+                            F.lit(1).alias("_any"))
+    first_touch = touches.groupBy(
+        "visitor_id", F.col("visit_date").cast("date").alias("visit_date"),
+        F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign")).agg(F.min("visit_date").alias("_first"))
+    return range_sums(first_touch, marked, "visitor_id", "_first", "created_at",
+                      ["_once", "_any"], after=True, out=["_purchases", "_rows"]).groupBy(
+        "visit_date", "utm_source", "utm_medium", "utm_campaign").agg(
+        F.sum("_purchases").cast("long").alias("purchases"), F.sum("_rows").alias("rows"))
+
+
 def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame,
                                line: str = "visitor_id") -> DataFrame:
     """Split each purchase over its touches in proportion to the touches' weight ``_tw``.
@@ -194,12 +214,8 @@ def _weighted_paid_attribution(buys: DataFrame, touches: DataFrame,
              F.col("campaign").alias("utm_campaign")]
     revenue = credit.groupBy(*group).agg(
         F.sum(F.col("_tw") * F.col("_credit")).alias("credited_revenue"))
-    first_touch = touches.groupBy("visitor_id", *group).agg(F.min("visit_date").alias("_first"))
-    givers = range_sums(first_touch, per_buy, "visitor_id", "_first", "created_at", None,
-                        after=True, out="_n")
     keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
-    count = givers.groupBy(*keys).agg(F.sum("_n").cast("long").alias("purchases"))
-    return join_null_safe(revenue, count, keys).where(F.col("purchases") > 0).select(
+    return join_null_safe(revenue, _count_givers(touches, per_buy), keys).where("rows > 0").select(
         *keys, "credited_revenue", "purchases")
 
 
@@ -300,7 +316,8 @@ def position_based_attribution(sessions: DataFrame, leads: DataFrame,
         "_first_extra", F.when(k == 1, amount).when(k == 2, amount / 2)
         .otherwise(amount * first_share - F.col("_middle"))).withColumn(
         "_last_extra", F.when(k == 1, F.lit(0.0)).when(k == 2, amount / 2)
-        .otherwise(amount * last_share - F.col("_middle"))))
+        .otherwise(amount * last_share - F.col("_middle"))).withColumn(
+        "_buy", F.monotonically_increasing_id()))
 
     keys = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
 
@@ -318,21 +335,16 @@ def position_based_attribution(sessions: DataFrame, leads: DataFrame,
     first_credit = per_buy.join(first, "visitor_id").select(
         *as_group("visit_date", "source", "medium", "campaign"),
         F.col("_first_extra").alias("_credit"))
-    last = asof_latest(per_buy, touches, key="visitor_id", left_id="lead_id",
+    last = asof_latest(per_buy, touches, key="visitor_id", left_id="_buy",
                        left_time="created_at", right_time="visit_date", tie_order=TAG_ORDER,
                        payload=["source", "medium", "campaign"], tie_last=True)
-    last_credit = per_buy.select("lead_id", "_last_extra").join(last, "lead_id").select(
+    last_credit = per_buy.select("_buy", "_last_extra").join(last, "_buy").select(
         *as_group("matched_time", "source", "medium", "campaign"),
         F.col("_last_extra").alias("_credit"))
     revenue = spread.unionByName(first_credit).unionByName(last_credit).groupBy(*keys).agg(
         F.sum("_credit").alias("credited_revenue"))
 
-    first_touch = touches.groupBy("visitor_id", *as_group(
-        "visit_date", "source", "medium", "campaign")).agg(F.min("visit_date").alias("_first"))
-    givers = range_sums(first_touch, per_buy, "visitor_id", "_first", "created_at", None,
-                        after=True, out="_n").groupBy(*keys).agg(
-        F.sum("_n").cast("long").alias("purchases"))
-    return join_null_safe(revenue, givers, keys).where(F.col("purchases") > 0).select(
+    return join_null_safe(revenue, _count_givers(touches, per_buy), keys).where("rows > 0").select(
         *keys, "credited_revenue", "purchases")
 
 

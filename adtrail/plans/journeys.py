@@ -104,6 +104,47 @@ def visitor_channel_paths_by_day(sessions: DataFrame, leads: DataFrame) -> DataF
         F.coalesce("_bought", F.lit(False)).alias("has_purchase"))
 
 
+def purchase_channel_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Purchases and revenue by the channels that led to them, in order of their latest touch.
+
+    A path names each channel once; the last one closed the sale.  For each purchase and
+    channel, the latest visit up to the purchase is looked up, so neither a visitor's visits
+    nor their pairs with purchases are ever gathered.
+    """
+    none = F.lit("none")
+    name = F.when(F.col("medium").isNull(), none).when(is_organic("medium"), F.lit("organic")) \
+        .otherwise(F.coalesce("source", none))
+    buys = materialize(one_row_per_lead(leads.where(F.col("lead_id").isNotNull() & is_purchase())))
+    touches = sessions.join(buys.select("visitor_id").distinct(), "visitor_id", "left_semi").select(
+        F.to_json(F.struct("visitor_id", name.alias("channel"))).alias("line"), "visitor_id",
+        "visit_date", name.alias("channel"))
+    touches = materialize(touches.distinct())
+    lines = touches.select("visitor_id", "line", "channel").distinct()
+    wanted = buys.select("visitor_id", "lead_id", "amount", "created_at").join(
+        lines, "visitor_id").withColumn("wanted", F.struct("lead_id", "amount", "channel"))
+    latest = asof_latest(wanted, touches, key="line", left_id="wanted", left_time="created_at",
+                         right_time="visit_date", tie_order=[Order.asc("channel")], payload=["channel"])
+    paths = latest.where(F.col("matched_time").isNotNull()).groupBy(
+        "wanted.lead_id", "wanted.amount").agg(F.array_sort(F.collect_list(
+            F.struct("matched_time", "wanted.channel"))).alias("steps"))
+    return paths.groupBy(F.array_join("steps.channel", " > ").alias("path")).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("amount"), F.lit(0).cast("long")).alias("revenue"))
+
+
+PURCHASE_CHANNEL_PATHS_SQL = f"""
+WITH buy AS (SELECT DISTINCT lead_id, visitor_id, created_at, amount FROM leads WHERE {PURCHASE}),
+touch AS (SELECT b.lead_id, b.amount, max(s.visit_date) AS latest,
+                 CASE WHEN medium IS NULL THEN 'none' WHEN medium = 'organic' THEN 'organic'
+                      ELSE coalesce(source, 'none') END AS channel
+          FROM buy AS b JOIN sessions AS s
+            ON s.visitor_id = b.visitor_id AND s.visit_date <= b.created_at GROUP BY ALL),
+path AS (SELECT lead_id, amount, string_agg(channel, ' > ' ORDER BY latest, channel) AS path
+         FROM touch GROUP BY ALL)
+SELECT path, count(*) AS purchases, CAST(coalesce(sum(amount), 0) AS BIGINT) AS revenue
+FROM path GROUP BY path"""
+
+
 LANDING_PAGE_PERFORMANCE_SQL = f"""
 WITH v AS (SELECT *, regexp_extract(landing_page, '^[^?#]*') AS page FROM sessions),
 l AS (SELECT * FROM leads WHERE lead_id IS NOT NULL QUALIFY row_number() OVER (

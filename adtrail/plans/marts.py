@@ -14,7 +14,7 @@ and both sides of it arrive hash-partitioned on the same four columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.expressions import day, is_paid, is_purchase
@@ -26,6 +26,9 @@ FUNNEL_COLUMNS = ["visit_date", *UTM, "visitors_count", "leads_count",
                   "purchases_count", "revenue"]
 COST_COLUMNS = ["visit_date", "visitors_count", *UTM, "leads_count",
                 "purchases_count", "revenue", "total_cost"]
+# Sums over a campaign day's attribution rows.  Unlike the mart's columns they can be
+# subtracted: revenue is NULL there while no purchase has an amount (``amounts`` is 0).
+PARTS = ["rows", "visitors_count", "leads_count", "purchases_count", "amounts", "revenue"]
 
 
 def cost_display() -> list:
@@ -46,6 +49,21 @@ def campaign_funnel(attr: DataFrame) -> DataFrame:
     ).select(*FUNNEL_COLUMNS)
 
 
+def funnel_parts(attr_rows: DataFrame, sign: int | Column = 1, *others: str) -> DataFrame:
+    """What each attribution row adds to its campaign day, times ``sign``; keeps ``others``."""
+    lead, purchase = F.col("lead_id").isNotNull(), is_purchase()
+    sale = purchase & F.col("amount").isNotNull()
+    parts = [F.lit(True), F.col("visitor_id").isNotNull(), lead, lead & purchase, sale]
+    return attr_rows.select(
+        *others, day("visit_date").alias("visit_date"), *UTM,
+        *[(part.cast("long") * sign).alias(c) for part, c in zip(parts, PARTS)],
+        F.when(sale, F.col("amount") * sign).otherwise(0).cast("long").alias("revenue"))
+
+
+def add_parts(parts: DataFrame, *others: str) -> DataFrame:
+    return parts.groupBy(*others, *CAMPAIGN_KEY).agg(*[F.sum(c).alias(c) for c in PARTS])
+
+
 def tagged_spend(spend_tables: list[tuple[str, DataFrame]]) -> DataFrame:
     """Paid spend records of all platforms in one frame, tagged by platform."""
     frames = []

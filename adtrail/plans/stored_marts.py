@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.expressions import is_purchase
 from adtrail.plans.attribution import last_paid_click
+from adtrail.plans.history import campaign_funnel_history
 from adtrail.plans.marts import campaign_costs
 from adtrail.plans.sql_common import MART_CTE, PURCHASE
 from adtrail.sources.stored import files_stamp, open_table, replace_table
@@ -49,6 +50,17 @@ def stored_costs(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return table
 
 
+def stored_history(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The table ``campaign_funnel_history`` below ``root``, rebuilt if its inputs have changed."""
+    path, names = os.path.join(root, "campaign_funnel_history"), ["sessions", "leads"]
+    stamp = _stamp(spark, data_dir, names)
+    table = open_table(spark, path, stamp)
+    if table is None:
+        inp = load_inputs(spark, data_dir, *names)
+        table = replace_table(campaign_funnel_history(inp.sessions, inp.leads), path, stamp)
+    return table
+
+
 def store_marts(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Store both marts; return each one's rows, purchases, revenue and cost as read back."""
     stored_attribution(spark, data_dir, root)
