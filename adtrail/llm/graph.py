@@ -50,17 +50,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield forest.links()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, contract: bool = True) -> DataFrame:
     """Return (node, component) for every node of ``edges`` (two long columns).
 
     The component is its smallest node.  Edges are first contracted within their
-    partitions, then alternating large-star and small-star steps link each node to the
+    partitions (pass ``contract`` false if their source did so), then alternating large-star and small-star steps link each node to the
     smallest one near it until nothing changes: a logarithmic number of rounds in
     practice.  Minima are pre-aggregated, so a node with very many edges is no burden.
     """
     a, b = edges.columns
     edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
-    edges = materialize(edges.mapInArrow(_contract, "a long, b long"))
+    edges = materialize(edges.mapInArrow(_contract, "a long, b long") if contract else edges)
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))

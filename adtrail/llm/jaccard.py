@@ -24,6 +24,8 @@ from adtrail.session import materialize
 PIECES = 5
 # Width of a size band: the largest set is this many times the smallest.
 BAND = 1.15
+# Text that a worker looks at in one go: its signatures take many times as much room.
+CHUNK_BYTES = 1 << 18
 # Shingles that one comparison task holds at most, for two blocks of a group.
 BLOCK_SHINGLES = 1_500_000
 # Shingles for each part of the range of signatures; a task looks through one at a time.
@@ -167,7 +169,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     too large for a task is compared block by block; no pair of it is left out.
     """
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in hashing.chunks(batches):
+        for part in hashing.chunks(batches, limit=CHUNK_BYTES):
             n = part.num_rows
             owner, values = _sets(part.column("text"), width)
             sizes = np.bincount(owner, minlength=n)
@@ -185,7 +187,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Signatures and nodes by the part of the hash range they fall in."""
-        for part in hashing.chunks(batches):
+        for part in hashing.chunks(batches, limit=CHUNK_BYTES):
             n = part.num_rows
             owner, values = _sets(part.column("text"), width)
             node = np.asarray(_nodes(owner, values, n).fill_null(0))
@@ -222,7 +224,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = materialize(connected_components(
         packed.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(
-            neighbours, "a long, b long")))
+            neighbours, "a long, b long"), contract=False))
 
     # One document stands for each node; groups are cut into blocks by their shingles.
     nodes = summary.join(sized(groups), "node").groupBy("node").agg(
@@ -235,7 +237,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1).alias("blocks")))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in hashing.chunks(batches):
+        for part in hashing.chunks(batches, limit=CHUNK_BYTES):
             owner, values = _sets(part.column("text"), width)
             cuts = np.searchsorted(owner, np.arange(1, part.num_rows))
             sets = pa.array([v.tobytes() for v in np.split(values, cuts)], pa.binary())
@@ -262,7 +264,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             yield pa.record_batch([pa.array(nodes[joined]), pa.array(nodes[labels[joined]])],
                                   names=["a", "b"])
 
-    linked = connected_components(paired.mapInArrow(compare, "a long, b long"))
+    linked = connected_components(paired.mapInArrow(compare, "a long, b long"), contract=False)
     placed = summary.join(sized(materialize(linked)), "node", "left").withColumn(
         "root", F.coalesce("component", "node", F.xxhash64(F.lit("no words"), "doc_id", "row_key")))
     placed = materialize(placed.withColumn("nth", F.monotonically_increasing_id()))
