@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.plans import (
-    analysis, approximate, attribution, conversions, dashboard, history, journeys, markov, marts,
+    analysis, approximate, attribution, audience, conversions, dashboard, history, journeys, markov, marts,
     propensity, quality, reach, reports, stored_marts, traffic)
 from adtrail.session import full_path, shared_dir
 from adtrail.sources import export, ingest
@@ -408,6 +408,10 @@ def unique_visitors_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.unique_visitors_by_period(reach.returns_by_day(_sessions(spark, data_dir)))
 
 
+def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.campaign_audience_overlap(_sessions(spark, data_dir))
+
+
 def purchase_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir, "sessions", "leads")
     return journeys.purchase_channel_paths(inp.sessions, inp.leads)

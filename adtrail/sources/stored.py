@@ -48,6 +48,16 @@ def open_table(spark: SparkSession, root: str, stamp: str | None = None) -> Data
     return spark.read.parquet(os.path.join(root, last.folder))
 
 
+def empty_earlier(spark: SparkSession, root: str) -> None:
+    """Leave no rows in the folder of the table at ``root`` that isn't in use."""
+    last = _last_commit(spark, root)
+    earlier = os.path.join(root, "ab".replace(last.folder, ""))
+    if path_exists(spark, earlier):
+        schema = spark.read.parquet(os.path.join(root, last.folder)).schema
+        spark.createDataFrame([], schema).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").parquet(earlier)
+
+
 def files_stamp(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and times of all files of the given tables.
 
