@@ -24,9 +24,13 @@ from adtrail.session import materialize
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?"
-    r"(?:</\1\s*>|$)|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|([^<]+|<)",
-    re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    # Only a quote after '=' opens a quoted value; one that never closes is part of the value.
+    r"(?:</\1\s*>|$)|<(/?)([a-z][\w:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))*+)(?:>|\Z)|"
+    r"<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=]++)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+# An id of one page alone holds a number or a whole title, a class of one page a long number.
+_OWN_ID = re.compile(r"\d|(?:[^_-]+[_-]+){3}")
+_OWN_CLASS = re.compile(r"\d{3}")
 _INLINE = frozenset("a abbr b big br cite code del em font i img ins kbd label mark q s small "
                     "span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -43,6 +47,19 @@ ARTICLE_WEIGHT = 0.25
 LEAST_IMPORTANCE = 0.35
 
 
+def _names(attributes: str) -> tuple[str, str]:
+    """An element's classes, id and role, and those of them that other pages can share."""
+    names, shared = [], []
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            own = _OWN_ID if name == "id" else _OWN_CLASS
+            found = "".join(values).split()
+            names += found
+            shared += [x for x in found if not own.search(x)]
+    return " ".join(names), " ".join(shared)
+
+
 def read_blocks(page: str) -> list[tuple[str, bool, str]]:
     """The page's text blocks in order: branch, whether it is in an article, text.
 
@@ -88,7 +105,7 @@ def read_blocks(page: str) -> list[tuple[str, bool, str]]:
                     stack[-1][0] in (tag, "p")):
                 stack.pop()
             branch, inside, beside, named = stack[-1][1:] if stack else outside
-            names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m)))
+            names, shared = _names(token[4])
             beside = beside or tag in _BESIDE or (tag == "header" and not inside)
             if tag in ("article", "main") and not inside:
                 holders.update(named)
@@ -97,7 +114,7 @@ def read_blocks(page: str) -> list[tuple[str, bool, str]]:
                 n_named += 1
                 named = (*named, n_named)
             if not re.fullmatch("p|li|h[1-6]|html|body", tag):
-                branch = f"{branch}>{tag}.{names}" if names else f"{branch}>{tag}"
+                branch = f"{branch}>{tag}.{shared}" if shared else f"{branch}>{tag}"
             stack.append((tag, branch, inside, beside, named))
         branch, inside, beside, named = stack[-1][1:] if stack else outside
     close_block()
@@ -168,8 +185,8 @@ def main_blocks(blocks: list[tuple[str, bool, str]], low: list[str] | None) -> l
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return ``pages`` (page_id, url, html) with the main text of each: text and n_chars.
 
-    A page gives the blocks of all its important branches.  Character references are decoded, white space within a block
-    becomes one space, and blocks are joined by a line feed.  A null or empty page, or one
+    A page gives the blocks of all its important branches.  Character references are decoded,
+    white space within a block becomes one space, and blocks are joined by a line feed.  A null or empty page, or one
     without main text, gives an empty text; a null url only means no host statistics.
     """
     host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1))
@@ -186,6 +203,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                                    pa.array([len(t) for t in texts], pa.int64())],
                                   names=["page_id", "url", "text", "n_chars"])
 
-    return pages.join(sized(low, 4096), "host", "left").select(
+    width = "64 + aggregate(branches, 0L, (n, branch) -> n + 16 + octet_length(branch))"
+    return pages.join(sized(low, width), "host", "left").select(
         "page_id", "url", "html", "branches").mapInArrow(
             extract, "page_id long, url string, text string, n_chars long")

@@ -137,5 +137,5 @@ def remove_repeated_spans(docs: DataFrame, size: int = 2, least_words: int = 20)
                 pa.array(removed, pa.list_(pa.list_(pa.int64())))],
                 names=["doc_id", "text", "n_sentences", "n_removed", "removed"])
 
-    return keyed.join(sized(lost, 600), "place", "left").select("doc_id", "text", "lost").mapInArrow(
+    return keyed.join(sized(lost, "32 + 8L * size(lost)"), "place", "left").select("doc_id", "text", "lost").mapInArrow(
         cut, "doc_id long, text string, n_sentences long, n_removed long, removed array<array<long>>")
