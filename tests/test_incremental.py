@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail import jobs
+from adtrail.functions.expressions import is_purchase
 from adtrail.plans import attribution, marts, reports
 from adtrail.streaming import streams
-from adtrail.streaming.upsert import AttributionUpsert, CampaignCostUpsert, DailySpendUpsert
+from adtrail.streaming.upsert import (
+    AttributionUpsert, CampaignCostUpsert, DailySpendUpsert, PurchaseTimeUpsert)
 from tests import fixture_data
 from tests.helpers import assert_same, spark_rows
 
@@ -47,6 +49,24 @@ def test_attribution_upsert_intermediate_states(spark, scratch_dir):
         assert_same(spark_rows(up.read()), spark_rows(attribution.last_paid_click(seen_s, seen_l)))
 
 
+def test_purchase_times_after_each_batch(spark, inp, scratch_dir):
+    """Percentiles come from stored counts, in which re-credited purchases have moved."""
+    up = PurchaseTimeUpsert(spark, scratch_dir, buckets=4)
+    none = inp.sessions.limit(0), inp.leads.limit(0)
+    up.apply(9, *none)
+    assert spark_rows(up.percentile()) == [(None,)]
+    seen = none
+    for i in (1, 0, 0):
+        batch = part(inp.sessions, i, 2), part(inp.leads, i, 2)
+        if not up.log.applied(i):
+            seen = tuple(a.unionByName(b) for a, b in zip(seen, batch))
+        up.apply(i, *batch)
+        times = sorted(r.t for r in attribution.last_paid_click(*seen).where(is_purchase()).select(
+            (F.col("created_at") - F.col("visit_date")).alias("t")).collect())
+        for q, rank in ((0.9, -(-9 * len(times) // 10)), (0.5, -(-len(times) // 2)), (1, len(times))):
+            assert up.percentile(q).first()[0] == times[rank - 1]
+
+
 @pytest.mark.parametrize("stop", ["before the commit", "after the commit"])
 def test_stopped_upsert_loses_nothing(spark, inp, scratch_dir, monkeypatch, stop):
     up = AttributionUpsert(spark, scratch_dir, buckets=4)
