@@ -10,6 +10,7 @@ Modules:
 * ``stored_marts``: both marts as stored tables that reports read.
 * ``journeys``: landing pages, return visits and channel paths.
 * ``audience``: campaigns that reach the same people.
+* ``by_visitor``: attribution, purchase counts and disclosure from visits stored by visitor.
 * ``erasure``: removal of visitors from stored tables and marts.
 * ``traffic``: visit and visitor statistics straight from the visit log.
 * ``quality``: data-quality checks and explanations of what the marts drop.

@@ -81,6 +81,12 @@ def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
         F.col("campaign").alias("utm_campaign"), *LEAD_COLUMNS)
 
 
+def latest_paid_visit(sessions: DataFrame) -> DataFrame:
+    """Each visitor's latest paid visit; a NULL time counts as latest, ties go to the smallest tags."""
+    return pick_first(paid_visits(sessions), ["visitor_id"],
+                      [Order.desc("visit_date", nulls_last=False), *TAG_ORDER])
+
+
 def last_paid_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """The attribution mart: one row per visitor (NULL included) with a paid visit.
 
@@ -88,9 +94,7 @@ def last_paid_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     go to the smallest source, medium, campaign).  The lead is the first one
     created at or after that visit, or NULLs when there is none.
     """
-    latest = pick_first(paid_visits(sessions), ["visitor_id"],
-                        [Order.desc("visit_date", nulls_last=False), *TAG_ORDER])
-    return attach_first_lead(latest, leads)
+    return attach_first_lead(latest_paid_visit(sessions), leads)
 
 
 def first_paid_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
