@@ -307,7 +307,7 @@ def refresh_marketing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Streaming jobs keep their checkpoint and state in a stable folder per data
 # folder, so running a job again resumes it instead of starting over.
-STREAM_STATE_VERSION = "v3"
+STREAM_STATE_VERSION = "v4"
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
