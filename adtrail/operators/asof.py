@@ -4,15 +4,13 @@ A plain join on the key followed by "keep the latest" forms every (left, right)
 pair of a key, which explodes for a tracker id with a tenth of all visits.
 The lookup is split by calendar day instead:
 
-* same day: both sides are first reduced to one row per (key, instant), then
-  merged in time order within (key, day); the last right row seen so far is
-  carried forward onto each left instant;
-* earlier days: right rows are reduced to the last instant of each (key, day),
-  left rows to their distinct (key, day); within each key, days are merged in
-  order and the last right day strictly before each left day is carried forward.
+* same day: both sides are merged in time order within (key, day); the last
+  right row seen so far is carried forward onto each left instant;
+* earlier days: of right rows, only the last of each (key, day) goes on; it is
+  carried forward onto the left instants of the key's later days.
 
-Window partitions hold at most one key-day of instants or one key's days, so
-their size is bounded by the calendar, not by how many rows a key has.
+So right rows are moved once by key and day, and a busy key's rows are spread over
+as many tasks as it has days.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.operators.ranking import Order, pick_first
+from adtrail.operators.ranking import Order, sort_columns
 
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_id: str,
@@ -33,37 +31,27 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_id: str,
     with ``tie_last``, the last).  Left
     rows without a match get NULL payload.
     """
-    r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(right_time).alias("_t"), *payload)
-    instants = pick_first(r, ["_k", "_t"], tie_order, payload, last=tie_last)
-    instants = instants.select(
-        "_k", "_t", F.col("_t").cast("date").alias("_d"),
-        F.struct(F.col("_t").alias("_rt"), *payload).alias("_hit"))
-
+    hits = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(right_time).alias("_t"), F.lit(0).alias("_kind"), *payload)
     points = left.where(F.col(key).isNotNull() & F.col(left_time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(left_time).alias("_t"),
-        F.col(left_time).cast("date").alias("_d")).distinct()
-
-    hit_type = instants.schema["_hit"].dataType
-    empty = F.lit(None).cast(hit_type).alias("_hit")
-    day_rows = instants.select("_k", "_d", "_t", F.lit(0).alias("_kind"), "_hit").unionByName(
-        points.select("_k", "_d", "_t", F.lit(1).alias("_kind"), empty))
-    w_day = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (day_rows.withColumn("_same", F.last("_hit", ignorenulls=True).over(w_day))
-                .where(F.col("_kind") == 1).select("_k", "_d", "_t", "_same"))
-
-    day_last = pick_first(instants, ["_k", "_d"], [Order.desc("_t")], ["_hit"])
-    days = points.select("_k", "_d").distinct().select(
-        "_k", "_d", F.lit(0).alias("_kind"), empty).unionByName(
-        day_last.select("_k", "_d", F.lit(1).alias("_kind"), "_hit"))
-    w_key = (Window.partitionBy("_k").orderBy("_d", "_kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (days.withColumn("_before", F.last("_hit", ignorenulls=True).over(w_key))
-               .where(F.col("_kind") == 0).select("_k", "_d", "_before"))
-
-    found = same_day.join(earlier, ["_k", "_d"]).select(
-        "_k", "_t", F.coalesce("_same", "_before").alias("_hit"))
+        F.col(key).alias("_k"), F.col(left_time).alias("_t"), F.lit(1).alias("_kind")).distinct()
+    rows = hits.unionByName(points, allowMissingColumns=True).withColumn(
+        "_day", F.unix_date(F.col("_t").cast("date")))
+
+    # The row to pick comes last among those of its instant.
+    ties = [*tie_order, *(Order.asc(p, nulls_last=False) for p in payload)]
+    in_day = Window.partitionBy("_k", "_day").orderBy(
+        "_t", "_kind", *sort_columns(ties, backwards=not tie_last))
+    hit = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("_rt"), *payload))
+    latest = rows.select(
+        "_k", "_t", "_kind", "_day", F.lead("_kind").over(in_day).isNull().alias("_ends_day"),
+        F.last(hit, ignorenulls=True).over(in_day.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)).alias("_same"))
+
+    before = Window.partitionBy("_k").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    found = latest.where("_kind = 1 OR _ends_day").withColumn("_before", F.last(
+        F.when(F.col("_ends_day"), F.col("_same")), ignorenulls=True).over(before)).where(
+        "_kind = 1").select("_k", "_t", F.coalesce("_same", "_before").alias("_hit"))
     return (left.select(left_id, F.col(key).alias("_k"), F.col(left_time).alias("_t"))
             .join(found, ["_k", "_t"], "left")
             .select(left_id, F.col("_hit._rt").alias("matched_time"),
