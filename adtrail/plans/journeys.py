@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.expressions import is_organic, is_paid, is_purchase
 from adtrail.operators.asof import asof_latest
-from adtrail.operators.joins import join_null_safe
+from adtrail.operators.joins import drop_unlisted, join_null_safe
 from adtrail.operators.ranking import Order
 from adtrail.plans.attribution import one_row_per_lead
 from adtrail.plans.sql_common import PAID, PURCHASE
@@ -26,7 +26,7 @@ def landing_page_performance(sessions: DataFrame, leads: DataFrame) -> DataFrame
     traffic = visits.groupBy("page").agg(F.count(F.lit(1)).alias("visits"),
                                          F.count_distinct("visitor_id").alias("visitors"))
     lead = materialize(one_row_per_lead(leads.where(F.col("lead_id").isNotNull())))
-    candidates = visits.join(lead.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    candidates = drop_unlisted(visits, lead, "visitor_id")
     landed = asof_latest(lead, candidates, key="visitor_id", left_id="lead_id",
                          left_time="created_at", right_time="visit_date",
                          tie_order=[Order.asc("page")], payload=["page"])
