@@ -24,14 +24,21 @@ from adtrail.session import full_path, path_exists
 TABLES = ["sessions", "leads"]
 # Up to this many visitors are searched for by name, which opens only their buckets.
 NAMED_VISITORS = 1000
+# Rows of a bucket: some fifty megabytes.
+BUCKET_ROWS = 500_000
+
+
+def buckets_for(rows: int) -> int:
+    """How many buckets a history needs that is expected to hold ``rows`` visits and leads."""
+    return max(8, -(-rows // BUCKET_ROWS))
 
 
 class VisitorHistory:
     """Visits and leads below ``root``; one writer at a time.
 
-    ``buckets`` counts when the folder is new: choose it so that a bucket of the expected
-    table fits a task.  ``busy_rows`` is the number of visits and leads beyond which a
-    visitor's rows no longer go to the buckets.
+    ``buckets`` counts when the folder is new: ``buckets_for`` tells how many the expected
+    table needs so that a bucket fits a task.  ``busy_rows`` is the number of visits and leads
+    beyond which a visitor's rows no longer go to the buckets.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
@@ -81,8 +88,9 @@ class VisitorHistory:
                   for table in self._names.values()]
         counts = rows_per_visitor(arrived, "_new").join(
             rows_per_visitor(stored, "_old"), "visitor_id", "left")
+        # Only the few rows found go to one task; the counts stay spread.
         counts.where(F.col("_new") + F.coalesce("_old", F.lit(0)) > self.busy_rows).select(
-            "visitor_id", F.col("_old").isNotNull().alias("bucketed")).coalesce(1).write.mode(
+            "visitor_id", F.col("_old").isNotNull().alias("bucketed")).repartition(1).write.mode(
             "append").parquet(self._path("busy_visitors"))
 
     def add(self, batch: int, sessions: DataFrame, leads: DataFrame) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtrail.plans import attribution, by_visitor, reports
 from adtrail.sources import load_inputs
-from adtrail.sources.visitor_history import VisitorHistory
+from adtrail.sources.visitor_history import BUCKET_ROWS, VisitorHistory, buckets_for
 from tests.helpers import assert_same, duck_rows, spark_rows
 
 
@@ -64,7 +64,7 @@ def test_visits_in_buckets_are_not_shuffled(spark, sf0001, scratch_dir):
 
 
 def test_search_opens_only_the_visitors_buckets(spark, sf0001, scratch_dir):
-    history = fill(spark, sf0001, scratch_dir, 1_000_000, order=(0, 1))
+    history = fill(spark, sf0001, scratch_dir, 1_000_000, order=(0, 1, 2))
     visitor = load_inputs(spark, sf0001, "leads").leads.where(
         "visitor_id IS NOT NULL").select("visitor_id").limit(1).collect()
     asked = spark.createDataFrame(visitor, "visitor_id string")
@@ -80,3 +80,31 @@ def test_search_opens_only_the_visitors_buckets(spark, sf0001, scratch_dir):
             with open(path, "wb") as file:
                 file.write(b"damaged")
     assert_same(spark_rows(by_visitor.disclose_visitors(asked, history)), before)
+
+
+def test_buckets_keep_their_size_for_larger_tables():
+    for rows in (0, 3_000_000, 140_000_000, 10**10):
+        assert rows / buckets_for(rows) <= BUCKET_ROWS
+    assert buckets_for(1000) == 8
+
+
+def test_visitors_are_counted_in_many_tasks(spark, sf0001, scratch_dir):
+    history = VisitorHistory(spark, scratch_dir, buckets=4)
+    inputs = load_inputs(spark, sf0001, "sessions", "leads")
+    context, settings = spark.sparkContext, {"spark.sql.shuffle.partitions": "7",
+                                             "spark.sql.adaptive.enabled": "false",
+                                             "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup("count visitors", "count visitors")
+        history._find_busy(0, [inputs.sessions, inputs.leads])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("count visitors")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert 7 in [stage.numTasks for stage in stages if stage]
