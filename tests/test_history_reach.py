@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,22 @@ def test_any_past_day_equals_a_fresh_funnel(spark, odd_dir, day):
     assert_same(spark_rows(told), spark_rows(fresh))
 
 
+def test_history_moves_visitors_days_once(spark):
+    """Credited leads are found where a visitor's days lie, without joining them again."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = history.campaign_funnel_history(
+            spark.createDataFrame([("v", at(2), None, "vk", "cpc", "a")], VISITS),
+            spark.createDataFrame([("v", "1", at(3), 10, SALE, 0)], LEADS)
+        )._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert len(re.findall(r"Exchange hashpartitioning\(visitor_id#\d+, \d+\)", plan)) == 1
+    assert "Exchange hashpartitioning(coalesce(" not in plan
+
+
 def test_history_of_one_visitor(spark):
     """Credit moves on the 5th; the lead of the 3rd counts until then, that of the 7th after."""
     visits = spark.createDataFrame([("v", at(2), None, "vk", "cpc", "a"),
