@@ -49,6 +49,24 @@ def test_attribution_upsert_intermediate_states(spark, scratch_dir):
         assert_same(spark_rows(up.read()), spark_rows(attribution.last_paid_click(seen_s, seen_l)))
 
 
+def test_campaign_costs_read_a_batch_of_visits_once(spark, scratch_dir):
+    """A batch is far larger than its visitors' latest visits, which all later steps use."""
+    data = fixture_data.inputs(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    sessions = data.sessions.mapInArrow(counted, data.sessions.schema)
+    up = CampaignCostUpsert(spark, scratch_dir, buckets=4)
+    up.apply(0, sessions, data.leads, data.spend_tables())
+    assert read.value == data.sessions.count()
+    assert_same(spark_rows(up.read()), spark_rows(marts.campaign_costs(
+        attribution.last_paid_click(data.sessions, data.leads), data.spend_tables())))
+
+
 def test_purchase_times_after_each_batch(spark, inp, scratch_dir):
     """Percentiles come from stored counts, in which re-credited purchases have moved."""
     up = PurchaseTimeUpsert(spark, scratch_dir, buckets=4)
