@@ -52,6 +52,28 @@ def test_history_moves_visitors_days_once(spark):
     assert "Exchange hashpartitioning(coalesce(" not in plan
 
 
+def test_history_reduces_visits_once(spark, scratch_dir):
+    """Also for visits without an id, which are one visitor and get no lead; "" is an id."""
+    visits = [(who, at(day), None, f"{who}", "cpc", "a") for who in (None, "", "v") for day in (2, 2, 4)]
+    spark.createDataFrame(visits, VISITS).write.parquet(os.path.join(scratch_dir, "visits"))
+    leads = [(who, who, at(day), 10, SALE, 0) for who in (None, "", "v", "w") for day in (2, 3)]
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        told = history.campaign_funnel_history(
+            spark.read.parquet(os.path.join(scratch_dir, "visits")), spark.createDataFrame(leads, LEADS)
+        ).select("utm_source", F.day("valid_from"), F.day("valid_to"), *history.FIGURES)
+        rows = spark_rows(told)
+    finally:
+        spark.conf.set(limit, before)
+    assert rows == [("", 2, 4, 1, 1, 1, 10), ("", 4, None, 1, 0, 0, None),
+                    ("None", 2, 4, 0, 0, 0, None), ("None", 4, None, 0, 0, 0, None),
+                    ("v", 2, 4, 1, 1, 1, 10), ("v", 4, None, 1, 0, 0, None)]
+    ran = told._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in ran
+
+
 def test_history_of_one_visitor(spark):
     """Credit moves on the 5th; the lead of the 3rd counts until then, that of the 7th after."""
     visits = spark.createDataFrame([("v", at(2), None, "vk", "cpc", "a"),
