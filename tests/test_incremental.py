@@ -12,6 +12,7 @@ from adtrail import jobs
 from adtrail.functions.expressions import is_purchase
 from adtrail.plans import attribution, marts, reports
 from adtrail.streaming import streams
+from adtrail.streaming.state import BucketedTable
 from adtrail.streaming.upsert import (
     AttributionUpsert, CampaignCostUpsert, DailySpendUpsert, PurchaseTimeUpsert)
 from tests import fixture_data
@@ -67,6 +68,34 @@ def test_campaign_costs_read_a_batch_of_visits_once(spark, scratch_dir):
         attribution.last_paid_click(data.sessions, data.leads), data.spend_tables())))
 
 
+def test_campaign_costs_read_leads_and_spend_once(spark, scratch_dir):
+    """Later steps take a batch's leads and spend from where they were stored."""
+    data = fixture_data.inputs(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    leads, vk, ya = [df.mapInArrow(counted, df.schema) for df in (data.leads, data.vk_ads, data.ya_ads)]
+    up = CampaignCostUpsert(spark, scratch_dir, buckets=4)
+    up.apply(0, data.sessions, leads, [("vk_ads", vk), ("ya_ads", ya)])
+    assert read.value == data.leads.count() + data.vk_ads.count() + data.ya_ads.count()
+
+
+def test_written_rows_are_not_read_to_count_them(spark, scratch_dir, monkeypatch):
+    """Unless a bucket may be too large; a table may also lose all its rows."""
+    rows = spark.range(8).selectExpr("CAST(id AS string) AS platform", "id AS daily_spent")
+    table = BucketedTable(spark, scratch_dir, rows.schema, ["platform"], 2, bucket_rows=8)
+    monkeypatch.setattr(type(rows), "groupBy", None)
+    table.replace(rows, rows)
+    assert table.read().count() == 8
+    for none in (rows.where("daily_spent < 0"), spark.createDataFrame([], rows.schema)):
+        table.replace(rows, none)
+        assert table.read().isEmpty()
+
+
 def test_purchase_times_after_each_batch(spark, inp, scratch_dir):
     """Percentiles come from stored counts, in which re-credited purchases have moved."""
     up = PurchaseTimeUpsert(spark, scratch_dir, buckets=4)
