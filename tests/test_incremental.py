@@ -225,6 +225,16 @@ def _stream_input(root: str, name: str) -> str:
     return os.path.join(root, "in", name)
 
 
+def test_cost_stream_keeps_no_pages(spark, sf0001, scratch_dir, monkeypatch):
+    """A batch stays in memory while it is applied, so it holds only columns that are used."""
+    kept = []
+    monkeypatch.setattr(CampaignCostUpsert, "apply", lambda up, epoch, visits, *_: kept.append(visits.columns))
+    monkeypatch.setattr(CampaignCostUpsert, "read", lambda up: None)
+    streams.stream_campaign_costs(spark, {name: os.path.join(sf0001, f"{name}.parquet")
+                                          for name in streams.ENVELOPE_TABLES}, scratch_dir)
+    assert kept == [["visitor_id", "visit_date", "source", "medium", "campaign"]]
+
+
 def test_streams_resume_without_loss_or_double_counting(spark, inp, scratch_dir):
     tables = {"sessions": inp.sessions, "leads": inp.leads, "vk_ads": inp.vk_ads,
               "ya_ads": inp.ya_ads}
